@@ -6,7 +6,9 @@ generated code and scales with the number of input partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One field per match, each introduced by the comma in front of it (a comma is prepended to the
@@ -58,3 +60,23 @@ def slice_text(text: Column | str, start: int, length: int) -> Column:
 def join_with_space(first: Column | str, second: Column | str) -> Column:
     """``first + ' ' + second`` untrimmed; NULL when either part is NULL."""
     return F.concat(_col(first), F.lit(" "), _col(second))
+
+
+# DuckDB form of :func:`quoted_fields` over a column named ``value`` (lists count from 1), used
+# by the check queries that state results independently of Spark.
+QUOTED_FIELDS_DUCKDB = r"""list_transform(
+    regexp_extract_all(',' || value, ',("(?:[^"]|"")*"?|[^,]*)', 1),
+    lambda x: CASE WHEN starts_with(x, '"')
+                   THEN replace(regexp_extract(x, '^"((?:[^"]|"")*)"?$', 1), '""', '"') ELSE x END)"""
+
+
+def with_column_where(df: DataFrame, name: str, expr: Column, keep: Callable[[Column], Column]) -> DataFrame:
+    """Add ``expr`` as column ``name`` and keep the rows where ``keep(value)`` holds.
+
+    ``expr`` is evaluated once per row.  A plain ``withColumn`` followed by ``where`` lets the
+    optimizer push the predicate below the projection, copying ``expr`` into every reference --
+    costly when ``expr`` is a regular-expression split referenced many times.  Here the value is
+    bound inside a one-element array and filtered by a lambda, so there is no filter to push.
+    """
+    bound = F.filter(F.array(F.struct(expr.alias(name))), lambda s: keep(s[name]))
+    return df.select("*", F.inline(bound))

@@ -17,6 +17,9 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "incident_lines")
 
 
+RAW_LINES_SQL = "SELECT value FROM incident_lines"
+
+
 def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered line as stored, one row per line."""
     return _lines(spark, folder).select("value")

@@ -120,6 +120,11 @@ def top_quantity_lists(spark: SparkSession, folder: str, n: int = TOP_N) -> Data
     return store.top_quantity_lists(items, orders, n)
 
 
+TOP_QUANTITY_ENTRIES_SQL = (
+    f"SELECT month, customer_id, quantity FROM ({store.quantity_rank_sql('dense_rank', TOP_N)}) t"
+)
+
+
 def top_quantity_entries(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:
     """The per-month top-quantity lists turned back into one row per entry."""
     return store.explode_top_lists(top_quantity_lists(spark, folder, n))
@@ -176,6 +181,9 @@ def order_counts_sorted(spark: SparkSession, folder: str) -> DataFrame:
     return store.order_counts_sorted(orders)
 
 
+ITEM_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS n FROM order_items"
+
+
 def item_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of rows in the line item table."""
     (items,) = _tables(spark, folder, "order_items")
@@ -194,12 +202,21 @@ def largest_subtotals(spark: SparkSession, folder: str, k: int = LARGEST_K) -> D
     return store.largest_subtotals(items, k)
 
 
+CUSTOMER_NAMES_SQL = "SELECT customer_id, customer_fname, customer_lname FROM shop_customers"
+
+
 def customer_names(spark: SparkSession, folder: str) -> DataFrame:
     """Customer id and names of every customer row."""
     (customers,) = _tables(spark, folder, "shop_customers")
     return customers.select(*store.NAME_COLUMNS)
 
 
+RENAMED_ORDERS_SQL = (
+    "SELECT order_id AS id, order_date AS placed, order_customer_id AS customer_id, order_status AS status "
+    "FROM shop_orders"
+)
+
+
 def renamed_orders(spark: SparkSession, folder: str, names: tuple[str, ...] = ORDER_NAMES) -> DataFrame:
     """The order columns under new names, by position."""
     (orders,) = _tables(spark, folder, "shop_orders")
@@ -212,24 +229,38 @@ def orders_with_month(spark: SparkSession, folder: str) -> DataFrame:
     return orders.select(*store.ORDER_COLUMNS).withColumn("month", month_key_iso("order_date"))
 
 
+ORDERS_WITHOUT_DATE_SQL = "SELECT * FROM shop_orders WHERE order_date IS NULL"
+
+
 def orders_without_date(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose date is NULL."""
     (orders,) = _tables(spark, folder, "shop_orders")
     return orders.where(F.col("order_date").isNull()).select(*store.ORDER_COLUMNS)
 
 
+LARGE_ITEMS_SQL = f"SELECT * FROM order_items WHERE order_item_subtotal >= {SUBTOTAL_BOUND}"
+
+
 def large_items(spark: SparkSession, folder: str, bound: float = SUBTOTAL_BOUND) -> DataFrame:
     """Line items whose subtotal reaches ``bound``."""
     (items,) = _tables(spark, folder, "order_items")
     return items.where(F.col("order_item_subtotal") >= F.lit(bound)).select(*store.ITEM_COLUMNS)
 
 
+ORDER_YEARS_SQL = "SELECT order_id, substr(order_date, 1, 4) AS year FROM shop_orders"
+
+
 def order_years(spark: SparkSession, folder: str) -> DataFrame:
     """The first four characters of each order date text."""
     (orders,) = _tables(spark, folder, "shop_orders")
     return orders.select("order_id", slice_text("order_date", 1, 4).alias("year"))
 
 
+CUSTOMER_FULL_NAMES_SQL = (
+    "SELECT customer_id, customer_fname || ' ' || customer_lname AS full_name FROM shop_customers"
+)
+
+
 def customer_full_names(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's first and last name joined by one space."""
     (customers,) = _tables(spark, folder, "shop_customers")
@@ -275,4 +306,3 @@ def rendered_orders(spark: SparkSession, folder: str, out_dir: str | None = None
     return scan_text_lines(spark, target)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and callable(globals()[name])]

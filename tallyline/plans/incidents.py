@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.dates import month_key_us
-from tallyline.functions.text import plain_fields
+from tallyline.functions.text import QUOTED_FIELDS_DUCKDB, plain_fields
 from tallyline.operators.aggregates import count_by
 from tallyline.operators.ranking import top_k
 from tallyline.sources.incident_lines import (
@@ -23,18 +23,12 @@ from tallyline.sources.incident_lines import (
     LOCATION_FIELD,
     TYPE_FIELD,
     incident_dates,
-    incident_fields,
     incident_locations,
+    split_where,
 )
 
 # DuckDB: the line's fields (quotes removed, doubled quotes read as one), as `f`.
-_FIELDS_SQL = r"""
-SELECT *, list_transform(
-    regexp_extract_all(',' || value, ',("(?:[^"]|"")*"?|[^,]*)', 1),
-    lambda x: CASE WHEN starts_with(x, '"')
-              THEN replace(regexp_extract(x, '^"((?:[^"]|"")*)"?$', 1), '""', '"') ELSE x END) AS f
-FROM incident_lines
-"""
+_FIELDS_SQL = f"SELECT *, {QUOTED_FIELDS_DUCKDB} AS f FROM incident_lines"
 # Non-header lines with at least six fields (DuckDB lists count from 1).
 _DATED_SQL = f"SELECT * FROM ({_FIELDS_SQL}) s WHERE len(f) >= 6 AND f[3] IS DISTINCT FROM 'Date'"
 _LOCATED_SQL = f"SELECT * FROM ({_FIELDS_SQL}) s WHERE len(f) >= 8 AND f[6] IS DISTINCT FROM 'Primary Type'"
@@ -96,8 +90,7 @@ WHERE f[8] = '{location}' GROUP BY 1 ORDER BY n DESC, type LIMIT {k}
 
 def lines_at_location(lines: DataFrame, location: str = "RESIDENCE") -> DataFrame:
     """Lines (at least eight fields) whose location equals ``location`` exactly: file, line, type, location."""
-    split = incident_fields(lines)
-    kept = split.where((F.size("fields") > LOCATION_FIELD) & (F.get("fields", LOCATION_FIELD) == F.lit(location)))
+    kept = split_where(lines, lambda f: (F.size(f) > LOCATION_FIELD) & (F.get(f, LOCATION_FIELD) == F.lit(location)))
     return kept.select("file_name", "line_no", F.get("fields", TYPE_FIELD).alias("type"),
                        F.get("fields", LOCATION_FIELD).alias("location"))
 
@@ -111,9 +104,10 @@ WHERE len(f) >= 8 AND f[8] = '{location}'
 
 def incident_month_keys(lines: DataFrame) -> DataFrame:
     """Per non-header line with a date field: file_name, line_no and the ``yyyyMM`` month (or NULL)."""
-    split = incident_fields(lines)
-    header = F.coalesce(F.get("fields", DATE_FIELD) == F.lit(DATE_HEADER), F.lit(False))
-    kept = split.where((F.size("fields") > DATE_FIELD) & ~header)
+    kept = split_where(
+        lines,
+        lambda f: (F.size(f) > DATE_FIELD) & ~F.coalesce(F.get(f, DATE_FIELD) == F.lit(DATE_HEADER), F.lit(False)),
+    )
     return kept.select("file_name", "line_no", month_key_us(F.get("fields", DATE_FIELD)).alias("month"))
 
 
@@ -144,3 +138,6 @@ SELECT file_name, line_no, value FROM ({_FIELDS_SQL}) s WHERE len(f) < 3 OR f[3]
 """
 INCIDENT_DATES_SQL = f"SELECT f[3] AS date, f[6] AS type FROM ({_DATED_SQL}) d"
 INCIDENT_LOCATIONS_SQL = f"SELECT f[6] AS type, f[8] AS location FROM ({_LOCATED_SQL}) d"
+LOCATION_TYPE_COUNTS_SQL = (
+    f"SELECT f[8] AS location, f[6] AS type, CAST(count(*) AS BIGINT) AS n FROM ({_LOCATED_SQL}) l GROUP BY 1, 2"
+)

@@ -7,10 +7,12 @@ case-folded, so near-miss values (``'residence'``, ``'RESIDENCE '``) stay distin
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.text import quoted_fields
+from tallyline.functions.text import quoted_fields, with_column_where
 
 # Zero-based positions of the fields the reports read, and the header labels found there.
 DATE_FIELD = 2
@@ -25,9 +27,14 @@ def incident_fields(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return lines.withColumn("fields", quoted_fields(value_col))
 
 
-def _is_header(position: int, label: str):
+def _is_header(fields: Column, position: int, label: str) -> Column:
     # A header holds its label at the given position; a line too short to have it is no header.
-    return F.coalesce(F.get(F.col("fields"), position) == F.lit(label), F.lit(False))
+    return F.coalesce(F.get(fields, position) == F.lit(label), F.lit(False))
+
+
+def split_where(lines: DataFrame, keep: Callable[[Column], Column], value_col: str = "value") -> DataFrame:
+    """Lines whose split ``fields`` satisfy ``keep``, with ``fields`` added; each line is split once."""
+    return with_column_where(lines, "fields", quoted_fields(value_col), keep)
 
 
 def drop_header_rows(lines: DataFrame, position: int = DATE_FIELD, label: str = DATE_HEADER,
@@ -36,13 +43,14 @@ def drop_header_rows(lines: DataFrame, position: int = DATE_FIELD, label: str =
 
     Other columns are unchanged; lines too short to hold the field (blank lines included) stay.
     """
-    return incident_fields(lines, value_col).where(~_is_header(position, label)).drop("fields")
+    return split_where(lines, lambda f: ~_is_header(f, position, label), value_col).drop("fields")
 
 
 def _well_formed(lines: DataFrame, width: int, header_position: int, header_label: str,
                  value_col: str) -> DataFrame:
-    split = incident_fields(lines, value_col)
-    return split.where((F.size("fields") >= width) & ~_is_header(header_position, header_label))
+    return split_where(
+        lines, lambda f: (F.size(f) >= width) & ~_is_header(f, header_position, header_label), value_col
+    )
 
 
 def incident_dates(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -64,7 +72,7 @@ def incident_locations(lines: DataFrame, value_col: str = "value") -> DataFrame:
 def short_incident_lines(lines: DataFrame, width: int, header_position: int = DATE_FIELD,
                          header_label: str = DATE_HEADER, value_col: str = "value") -> DataFrame:
     """Non-header lines with fewer than ``width`` fields, set aside with file_name, line_no, value."""
-    split = incident_fields(lines, value_col)
-    return split.where((F.size("fields") < width) & ~_is_header(header_position, header_label)).select(
-        "file_name", "line_no", value_col
+    short = split_where(
+        lines, lambda f: (F.size(f) < width) & ~_is_header(f, header_position, header_label), value_col
     )
+    return short.select("file_name", "line_no", value_col)

@@ -99,6 +99,24 @@ def _reason(feed: Feed, fields: Column) -> Column:
     )
 
 
+def _feed_reason(fields: Column, feed_col: str) -> Column:
+    reason = F.lit(UNKNOWN_FEED)
+    for feed in reversed(FEEDS.values()):
+        reason = F.when(F.col(feed_col) == feed.name, _reason(feed, fields)).otherwise(reason)
+    return reason
+
+
+def _checked(lines: DataFrame, reason_of, keep, value_col: str) -> DataFrame:
+    # Split each line once and bind fields and reason together, so neither filter nor reason
+    # re-evaluates the split.
+    checked = F.transform(
+        F.array(quoted_fields(value_col)),
+        lambda f: F.struct(f.alias("fields"), reason_of(f).alias("reason")),
+    )
+    kept = F.filter(checked, lambda p: keep(p["reason"]))
+    return lines.select("*", F.inline(kept))
+
+
 def parse_feed_lines(lines: DataFrame, feed_col: str = "feed", value_col: str = "value") -> DataFrame:
     """Add ``fields`` (the split line) and ``reason`` (NULL when well-formed) to export lines.
 
@@ -106,12 +124,7 @@ def parse_feed_lines(lines: DataFrame, feed_col: str = "feed", value_col: str =
     with no known schema get ``unknown_feed``.  Other columns are carried through, so the result
     can be written once and both the typed tables and the quarantine derived from it.
     """
-    fields = quoted_fields(value_col)
-    with_fields = lines.withColumn("fields", fields)
-    reason = F.lit(UNKNOWN_FEED)
-    for feed in reversed(FEEDS.values()):
-        reason = F.when(F.col(feed_col) == feed.name, _reason(feed, F.col("fields"))).otherwise(reason)
-    return with_fields.withColumn("reason", reason)
+    return _checked(lines, lambda f: _feed_reason(f, feed_col), lambda r: F.lit(True), value_col)
 
 
 def typed_rows(parsed: DataFrame, feed: str) -> DataFrame:
@@ -129,16 +142,81 @@ def ingest_feed(lines: DataFrame, feed: str, feed_col: str = "feed", value_col:
     :func:`quarantine_lines` for them.
     """
     spec = FEEDS[feed]
-    one_feed = lines.where(F.col(feed_col) == feed)
-    fields = quoted_fields(value_col)
-    split = one_feed.select(fields.alias("fields"))
-    checked = split.withColumn("reason", _reason(spec, F.col("fields")))
-    return typed_rows(checked, feed)
+    one_feed = lines.where(F.col(feed_col) == feed).select(value_col)
+    good = _checked(one_feed, lambda f: _reason(spec, f), lambda r: r.isNull(), value_col)
+    return good.select(*[_typed_field(F.col("fields"), i, t).alias(n) for i, (n, t) in enumerate(spec.fields)])
 
 
-def quarantine_lines(lines: DataFrame, feed_col: str = "feed") -> DataFrame:
+def quarantine_lines(lines: DataFrame, feed_col: str = "feed", value_col: str = "value") -> DataFrame:
     """Every malformed export line: feed, file_name, line_no, value unchanged, and the reason."""
-    parsed = parse_feed_lines(lines, feed_col=feed_col)
-    return parsed.where(F.col("reason").isNotNull()).select(
-        F.col(feed_col).alias("feed"), "file_name", "line_no", "value", "reason"
+    bad = _checked(lines, lambda f: _feed_reason(f, feed_col), lambda r: r.isNotNull(), value_col)
+    return bad.select(F.col(feed_col).alias("feed"), "file_name", "line_no", value_col, "reason")
+
+
+# --- DuckDB statements of the same parsing rules, for checks independent of Spark ----------
+
+_WHOLE_DUCKDB = "regexp_full_match(trim({x}), '[+-]?[0-9]+') AND TRY_CAST(trim({x}) AS {t}) IS NOT NULL"
+_DECIMAL_DUCKDB = (
+    "regexp_full_match(trim({x}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+    "AND isfinite(TRY_CAST(trim({x}) AS {t}))"
+)
+_DUCK_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "float": "FLOAT", "string": "VARCHAR"}
+
+
+def _duck_reason(feed: Feed) -> str:
+    checks = []
+    for i, (_, t) in enumerate(feed.fields):
+        x = f"f[{i + 1}]"
+        if t in _WHOLE_TYPES:
+            checks.append("(" + _WHOLE_DUCKDB.format(x=x, t=_DUCK_TYPES[t]) + ")")
+        elif t in _DECIMAL_TYPES:
+            checks.append("(" + _DECIMAL_DUCKDB.format(x=x, t=_DUCK_TYPES[t]) + ")")
+    ok = " AND ".join(checks) or "TRUE"
+    return (f"CASE WHEN len(f) < {feed.width} THEN '{TOO_FEW_FIELDS}' "
+            f"WHEN NOT coalesce({ok}, FALSE) THEN '{BAD_NUMBER}' END")
+
+
+def _duck_parsed(feed: Feed) -> str:
+    from tallyline.functions.text import QUOTED_FIELDS_DUCKDB
+
+    return (f"SELECT *, {_duck_reason(feed)} AS reason FROM "
+            f"(SELECT *, {QUOTED_FIELDS_DUCKDB} AS f FROM retail_lines WHERE feed = '{feed.name}') s")
+
+
+def typed_feed_sql(feed: str) -> str:
+    """DuckDB: well-formed lines of ``feed`` as typed rows (the check of :func:`ingest_feed`)."""
+    spec = FEEDS[feed]
+    cols = ", ".join(
+        f"f[{i + 1}] AS {n}" if t == "string" else f"CAST(trim(f[{i + 1}]) AS {_DUCK_TYPES[t]}) AS {n}"
+        for i, (n, t) in enumerate(spec.fields)
     )
+    return f"SELECT {cols} FROM ({_duck_parsed(spec)}) p WHERE reason IS NULL"
+
+
+def quarantine_sql() -> str:
+    """DuckDB: every malformed line of a known feed with its reason (the check of :func:`quarantine_lines`)."""
+    parts = [f"SELECT feed, file_name, line_no, value, reason FROM ({_duck_parsed(f)}) p WHERE reason IS NOT NULL"
+             for f in FEEDS.values()]
+    return " UNION ALL ".join(parts)
+
+
+def feed_counts_sql() -> str:
+    """DuckDB: lines, accepted and malformed per known feed."""
+    parts = [f"SELECT feed, reason FROM ({_duck_parsed(f)}) p" for f in FEEDS.values()]
+    return (f"SELECT feed, CAST(count(*) AS BIGINT) AS lines, CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) "
+            f"AS accepted, CAST(count(reason) AS BIGINT) AS malformed FROM ({' UNION ALL '.join(parts)}) u GROUP BY feed")
+
+
+def as_store_tables_sql(query: str) -> str:
+    """Run a store check query over the parsed feeds in place of the store's own tables."""
+    return (f"WITH shop_customers AS ({typed_feed_sql('customers')}), shop_orders AS ({typed_feed_sql('orders')}), "
+            f"order_items AS ({typed_feed_sql('order_items')}) {query}")
+
+
+CAST_NUMERIC_SQL = """
+SELECT file_name, line_no,
+       CASE WHEN regexp_full_match(trim(p[4]), '[+-]?[0-9]+') THEN TRY_CAST(trim(p[4]) AS INTEGER) END AS quantity,
+       CASE WHEN regexp_full_match(trim(p[5]), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+             AND isfinite(TRY_CAST(trim(p[5]) AS DOUBLE)) THEN TRY_CAST(trim(p[5]) AS DOUBLE) END AS subtotal
+FROM (SELECT *, string_split(value, ',') AS p FROM retail_lines WHERE feed = 'order_items') s
+"""
