@@ -30,14 +30,18 @@ def quoted_fields(line: Column | str) -> Column:
     Enclosing quotes are removed and a doubled quote inside a quoted field reads as one quote.
     Text is never trimmed; an empty field is ``''`` and a blank line is one empty field.
     """
-    raw = F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(_QUOTED_FIELD), 1)
-    return F.transform(
+    text = _col(line)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_QUOTED_FIELD), 1)
+    unquoted = F.transform(
         raw,
         lambda f: F.when(
             f.startswith('"'),
             F.replace(F.regexp_extract(f, _QUOTED_INNER, 1), F.lit('""'), F.lit('"')),
         ).otherwise(f),
     )
+    # A line without any double quote splits exactly as a plain split at every comma, which is
+    # much cheaper than the regular expression; most delivered lines take this path.
+    return F.when(F.instr(text, '"') == 0, F.split(text, ",", -1)).otherwise(unquoted)
 
 
 def plain_fields(line: Column | str) -> Column:

@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.dates import is_iso_date_on_or_after, month_key_iso, month_number_iso
-from tallyline.functions.numbers import parse_whole_text, round_half_up
+from tallyline.functions.numbers import exact_amount, parse_whole_text, round_half_up
 from tallyline.operators.aggregates import (
     collect_pairs,
     count_by,
-    exact_sum,
     items_per_order,
     measure_by_month_customer,
     nth_distinct_cutoff,
@@ -393,16 +392,17 @@ def revenue_by_category_month(items: DataFrame, orders: DataFrame, products: Dat
     """Revenue per (month, category); items of a missing product or unknown category under NULL.
 
     The category is the category row whose id equals the product's category text read as a
-    whole number after trimming spaces (``'07'`` and ``' 7'`` mean 7).  Items are first summed
-    per (order, product) and then per (month, product), so the product and category lookups
-    see one row per month and product, however many items there are.
+    whole number after trimming spaces (``'07'`` and ``' 7'`` mean 7).  Items are joined to their
+    order's month directly (an order rarely repeats a product, so summing per order and product
+    first would add a shuffle without shrinking the data) and summed per (month, product) with
+    a map-side partial aggregate; the product and category lookups then see one row per month
+    and product, however many items there are.
     """
-    per_order_product = items.groupBy(
-        F.col("order_item_order_id").alias("order_id"), F.col("order_item_product_id").alias("product_id")
-    ).agg(exact_sum("order_item_subtotal").alias("revenue"))
+    i = items.select(F.col("order_item_order_id"), F.col("order_item_product_id").alias("product_id"),
+                     exact_amount("order_item_subtotal").alias("revenue"))
     o = orders.select(F.col("order_id").alias("_oid"), month_key_iso("order_date").alias("month"))
     per_month_product = (
-        per_order_product.join(o, per_order_product["order_id"] == o["_oid"], "inner")
+        i.join(o, i["order_item_order_id"] == o["_oid"], "inner")
         .groupBy("month", "product_id").agg(F.sum("revenue").alias("revenue"))
     )
     prod = products.select(F.col("product_id").alias("_pid"),
