@@ -74,3 +74,13 @@ def incident_month_keys(spark: SparkSession, folder: str) -> DataFrame:
 def plain_field(spark: SparkSession, folder: str, position: int = PLAIN_POSITION) -> DataFrame:
     """One field of each line by a plain split on every comma."""
     return incidents.plain_field(_lines(spark, folder), position)
+
+
+def incident_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival month, incident lines by days between incident date and file arrival."""
+    return incidents.incident_arrival_lag(_lines(spark, folder))
+
+
+def repeated_incident_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Report ids delivered more than once."""
+    return incidents.repeated_incident_reports(_lines(spark, folder))

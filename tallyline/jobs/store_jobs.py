@@ -169,6 +169,26 @@ def revenue_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
     return store.revenue_by_category_month(items, orders, products, categories)
 
 
+def revenue_by_department_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per month and department, unknown departments under NULL."""
+    items, orders, products, categories, departments = _tables(
+        spark, folder, "order_items", "shop_orders", "products", "categories", "departments"
+    )
+    return store.revenue_by_department_month(items, orders, products, categories, departments)
+
+
+def customer_first_order_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer on the orders, the first readable order month and the order count."""
+    (orders,) = _tables(spark, folder, "shop_orders")
+    return store.customer_first_order_month(orders)
+
+
+def normalized_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per (month, status) with statuses trimmed and upper-cased."""
+    (orders,) = _tables(spark, folder, "shop_orders")
+    return store.normalized_status_counts(orders)
+
+
 def order_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Orders per (month, status)."""
     (orders,) = _tables(spark, folder, "shop_orders")

@@ -141,3 +141,72 @@ INCIDENT_LOCATIONS_SQL = f"SELECT f[6] AS type, f[8] AS location FROM ({_LOCATED
 LOCATION_TYPE_COUNTS_SQL = (
     f"SELECT f[8] AS location, f[6] AS type, CAST(count(*) AS BIGINT) AS n FROM ({_LOCATED_SQL}) l GROUP BY 1, 2"
 )
+
+
+# --- delivery monitoring ---------------------------------------------------------------------
+
+# Lag buckets, in days from the incident date to the day its file arrived.
+LAG_BUCKETS = ((0, 7, "0-7"), (8, 30, "8-30"), (31, 400, "31-400"))
+
+
+def _incident_date(fields):
+    head = F.substring(F.get(fields, DATE_FIELD), 1, 10)
+    return F.when(head.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(head, "MM/dd/yyyy"))
+
+
+def incident_arrival_lag(lines: DataFrame) -> DataFrame:
+    """Per arrival month, how many incident lines arrived how long after their incident date.
+
+    Read from non-header lines holding a date field.  ``lag_bucket`` is ``0-7``, ``8-30`` or
+    ``31-400`` days, ``over_400``, ``before_incident`` (arrived before the stated date) or
+    ``unknown`` (no readable date).  It sizes how far back running counts keep changing.
+    """
+    kept = split_where(
+        lines,
+        lambda f: (F.size(f) > DATE_FIELD) & ~F.coalesce(F.get(f, DATE_FIELD) == F.lit(DATE_HEADER), F.lit(False)),
+    )
+    lag = F.datediff(F.to_date("arrived_at"), _incident_date(F.col("fields")))
+    bucket = F.when(lag.isNull(), "unknown").when(lag < 0, "before_incident")
+    for low, high, label in LAG_BUCKETS:
+        bucket = bucket.when(lag <= high, label)
+    bucket = bucket.otherwise("over_400")
+    return count_by(kept, F.date_format("arrived_at", "yyyyMM").alias("arrival_month"), bucket.alias("lag_bucket"))
+
+
+INCIDENT_ARRIVAL_LAG_SQL = f"""
+SELECT strftime(arrived_at, '%Y%m') AS arrival_month,
+       CASE WHEN lag IS NULL THEN 'unknown' WHEN lag < 0 THEN 'before_incident' WHEN lag <= 7 THEN '0-7'
+            WHEN lag <= 30 THEN '8-30' WHEN lag <= 400 THEN '31-400' ELSE 'over_400' END AS lag_bucket,
+       CAST(count(*) AS BIGINT) AS n
+FROM (SELECT arrived_at, date_diff('day', CASE WHEN regexp_full_match(substr(f[3], 1, 10), '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+                                              THEN CAST(try_strptime(substr(f[3], 1, 10), '%m/%d/%Y') AS DATE) END,
+                                       CAST(arrived_at AS DATE)) AS lag
+      FROM ({_FIELDS_SQL}) s WHERE len(f) >= 3 AND f[3] IS DISTINCT FROM 'Date') t
+GROUP BY 1, 2
+"""
+
+
+def repeated_incident_reports(lines: DataFrame) -> DataFrame:
+    """Report ids (field 0) delivered on more than one line, with how often, in how many files and when.
+
+    Read from non-header lines holding the type field.  ``first_arrival`` and ``last_arrival``
+    bracket the deliveries, so a report re-sent much later stands out.
+    """
+    dated = split_where(
+        lines,
+        lambda f: (F.size(f) > TYPE_FIELD) & ~F.coalesce(F.get(f, DATE_FIELD) == F.lit(DATE_HEADER), F.lit(False)),
+    )
+    per_report = dated.groupBy(F.get("fields", 0).alias("report_id")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.countDistinct("file_name").alias("files"),
+        F.min("arrived_at").alias("first_arrival"),
+        F.max("arrived_at").alias("last_arrival"),
+    )
+    return per_report.where(F.col("deliveries") > 1)
+
+
+REPEATED_INCIDENT_REPORTS_SQL = f"""
+SELECT f[1] AS report_id, CAST(count(*) AS BIGINT) AS deliveries, CAST(count(DISTINCT file_name) AS BIGINT) AS files,
+       min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival
+FROM ({_DATED_SQL}) d GROUP BY 1 HAVING count(*) > 1
+"""

@@ -487,3 +487,68 @@ FROM (SELECT *, CAST(round(order_item_subtotal * 100) AS BIGINT) AS c FROM order
 
 ORDER_MONTH_KEYS_SQL = f"SELECT o.order_id, {_MONTH} AS month FROM shop_orders o"
 ORDERS_WITH_MONTH_SQL = f"SELECT o.*, {_MONTH} AS month FROM shop_orders o"
+
+
+# --- further roll-ups ------------------------------------------------------------------------
+
+
+def revenue_by_department_month(items: DataFrame, orders: DataFrame, products: DataFrame,
+                                categories: DataFrame, departments: DataFrame) -> DataFrame:
+    """Revenue per (month, department) through each item's product and category.
+
+    Items whose product, category or department is missing (or whose category text is not a
+    whole number) are kept under a NULL department.
+    """
+    per_category = revenue_by_category_month(items, orders, products, categories)
+    cats = categories.select(F.col("category_id").alias("_cid"), "category_department_id")
+    deps = departments.select("department_id", "department_name")
+    joined = (
+        per_category.join(cats, per_category["category_id"] == cats["_cid"], "left")
+        .join(deps, F.col("category_department_id") == deps["department_id"], "left")
+    )
+    out = joined.groupBy("month", "department_id", "department_name").agg(
+        F.sum(exact_amount("revenue")).alias("revenue")
+    )
+    return _revenue_double(out)
+
+
+REVENUE_BY_DEPARTMENT_MONTH_SQL = f"""
+SELECT {_MONTH} AS month, d.department_id, d.department_name,
+       CAST(sum(CAST(i.order_item_subtotal AS DECIMAL(18,2))) AS DOUBLE) AS revenue
+FROM {_PAIRS}
+LEFT JOIN products p ON p.product_id = i.order_item_product_id
+LEFT JOIN categories c ON c.category_id = CASE
+    WHEN regexp_full_match(trim(p.product_category_id), '[+-]?[0-9]+')
+    THEN TRY_CAST(trim(p.product_category_id) AS BIGINT) END
+LEFT JOIN departments d ON d.department_id = c.category_department_id
+GROUP BY 1, 2, 3 HAVING sum(CAST(i.order_item_subtotal AS DECIMAL(18,2))) IS NOT NULL
+"""
+
+
+def customer_first_order_month(orders: DataFrame) -> DataFrame:
+    """Per customer id found on orders: the earliest readable order month and the number of orders.
+
+    ``first_month`` is NULL when none of the customer's order dates has an ISO month.  The base
+    of a cohort report: customers grouped by the month they first ordered.
+    """
+    return orders.groupBy(F.col("order_customer_id").alias("customer_id")).agg(
+        F.min(month_key_iso("order_date")).alias("first_month"), F.count(F.lit(1)).alias("orders")
+    )
+
+
+CUSTOMER_FIRST_ORDER_MONTH_SQL = f"""
+SELECT o.order_customer_id AS customer_id, min({_MONTH}) AS first_month, CAST(count(*) AS BIGINT) AS orders
+FROM shop_orders o GROUP BY 1
+"""
+
+
+def normalized_status_counts(orders: DataFrame) -> DataFrame:
+    """Orders per (month, status) with the status trimmed and upper-cased (NULL stays NULL)."""
+    return count_by(orders, month_key_iso("order_date").alias("month"),
+                    F.upper(F.trim("order_status")).alias("order_status"))
+
+
+NORMALIZED_STATUS_COUNTS_SQL = f"""
+SELECT {_MONTH} AS month, upper(trim(o.order_status)) AS order_status, CAST(count(*) AS BIGINT) AS n
+FROM shop_orders o GROUP BY 1, 2
+"""

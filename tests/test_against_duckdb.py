@@ -73,6 +73,11 @@ CASES = {
     "monthly_counts_by_type": (incident_jobs.monthly_counts_by_type, incidents.MONTHLY_COUNTS_BY_TYPE_SQL),
     "top_types_at_location": (incident_jobs.top_types_at_location,
                               incidents.top_types_at_location_sql(incident_jobs.LOCATION, incident_jobs.TOP_K)),
+    "incident_arrival_lag": (incident_jobs.incident_arrival_lag, incidents.INCIDENT_ARRIVAL_LAG_SQL),
+    "repeated_incident_reports": (incident_jobs.repeated_incident_reports, incidents.REPEATED_INCIDENT_REPORTS_SQL),
+    "revenue_by_department_month": (store_jobs.revenue_by_department_month, store.REVENUE_BY_DEPARTMENT_MONTH_SQL),
+    "customer_first_order_month": (store_jobs.customer_first_order_month, store.CUSTOMER_FIRST_ORDER_MONTH_SQL),
+    "normalized_status_counts": (store_jobs.normalized_status_counts, store.NORMALIZED_STATUS_COUNTS_SQL),
 }
 
 # Jobs whose row order is part of the result.

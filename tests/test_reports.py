@@ -122,3 +122,17 @@ def test_headers_and_short_lines(incident_lines):
     assert kept.count() == 11 and kept.where(F.col("line_no") == 11).count() == 1
     assert [r["line_no"] for r in short_incident_lines(incident_lines, 6).collect()] == [11, 13]
     assert [r["field"] for r in incidents.plain_field(incident_lines, 7).orderBy("line_no").collect()][5] == " feet\""
+
+
+def test_arrival_lag_buckets(spark):
+    import datetime as dt
+
+    # Invented lines: arrival day 2021-03-01, incident dates at various distances.
+    arrived = dt.datetime(2021, 3, 1, 8, 0, 0)
+    dates = ["02/27/2021 10:00:00 AM", "02/01/2021 10:00:00 AM", "01/01/2020 10:00:00 AM",
+             "03/05/2021 10:00:00 AM", "not a date", "12/01/2020 01:00:00 PM"]
+    rows = [("f.csv", i + 1, arrived, f"{i},x,{d},a,0,THEFT,x,STREET") for i, d in enumerate(dates)]
+    rows.append(("f.csv", 99, arrived, "report_id,case_ref,Date,address,code,Primary Type"))
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, arrived_at timestamp, value string")
+    got = {r["lag_bucket"]: r["n"] for r in incidents.incident_arrival_lag(lines).collect()}
+    assert got == {"0-7": 1, "8-30": 1, "over_400": 1, "before_incident": 1, "unknown": 1, "31-400": 1}
