@@ -24,7 +24,8 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder (set to a private temporary one on a local master)."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if root:
@@ -48,4 +49,4 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     Used for written intermediate tables and streaming progress.  Each call gets a new folder,
     so concurrent or repeated runs never overwrite each other's files.
     """
-    return os.path.join(_checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+    return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
