@@ -20,7 +20,8 @@ def _plan(df) -> str:
 def test_inactive_customers_is_an_anti_join_on_pruned_columns(spark, sf001):
     plan = _plan(store_jobs.inactive_customers(spark, sf001))
     assert "LeftAnti" in plan
-    assert "customer_email" not in plan.split("ReadSchema")[1].split("\n")[0] or "customer_email" not in plan
+    # Only the id and names are read from the customers; e-mail and password never leave the scan.
+    assert "customer_email" not in plan and "customer_password" not in plan
 
 
 def test_top_k_is_take_ordered(spark, sf001):
