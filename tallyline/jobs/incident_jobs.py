@@ -84,3 +84,8 @@ def incident_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_incident_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Report ids delivered more than once."""
     return incidents.repeated_incident_reports(_lines(spark, folder))
+
+
+def report_counts_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month and type, distinct report ids next to delivered lines."""
+    return incidents.report_counts_by_type(_lines(spark, folder))

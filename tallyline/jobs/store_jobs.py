@@ -183,6 +183,12 @@ def customer_first_order_month(spark: SparkSession, folder: str) -> DataFrame:
     return store.customer_first_order_month(orders)
 
 
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers active per (first-order month, month)."""
+    (orders,) = _tables(spark, folder, "shop_orders")
+    return store.cohort_retention(orders)
+
+
 def normalized_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Orders per (month, status) with statuses trimmed and upper-cased."""
     (orders,) = _tables(spark, folder, "shop_orders")

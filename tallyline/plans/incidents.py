@@ -210,3 +210,26 @@ SELECT f[1] AS report_id, CAST(count(*) AS BIGINT) AS deliveries, CAST(count(DIS
        min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival
 FROM ({_DATED_SQL}) d GROUP BY 1 HAVING count(*) > 1
 """
+
+
+def report_counts_by_type(lines: DataFrame) -> DataFrame:
+    """Per (month, type): distinct report ids (field 0) and lines, so repeated deliveries show.
+
+    Parsed as :func:`monthly_counts_by_type`; ``reports`` counts each report id once per
+    (month, type) while ``lines`` counts every delivered line.  The distinct count is planned as
+    a two-level aggregate over (month, type, report id), so no group's ids are gathered whole.
+    """
+    kept = split_where(
+        lines,
+        lambda f: (F.size(f) > TYPE_FIELD) & ~F.coalesce(F.get(f, DATE_FIELD) == F.lit(DATE_HEADER), F.lit(False)),
+    )
+    return kept.groupBy(
+        month_key_us(F.get("fields", DATE_FIELD)).alias("month"), F.get("fields", TYPE_FIELD).alias("type")
+    ).agg(F.countDistinct(F.get("fields", 0)).alias("reports"), F.count(F.lit(1)).alias("lines"))
+
+
+REPORT_COUNTS_BY_TYPE_SQL = f"""
+SELECT {_US_MONTH_SQL} AS month, f[6] AS type, CAST(count(DISTINCT f[1]) AS BIGINT) AS reports,
+       CAST(count(*) AS BIGINT) AS lines
+FROM ({_DATED_SQL}) d GROUP BY 1, 2
+"""

@@ -11,8 +11,9 @@ every item-order pair directly, without the pre-aggregation the Spark plans use.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tallyline.functions.dates import is_iso_date_on_or_after, month_key_iso, month_number_iso
 from tallyline.functions.numbers import exact_amount, parse_whole_text, round_half_up
@@ -552,3 +553,37 @@ NORMALIZED_STATUS_COUNTS_SQL = f"""
 SELECT {_MONTH} AS month, upper(trim(o.order_status)) AS order_status, CAST(count(*) AS BIGINT) AS n
 FROM shop_orders o GROUP BY 1, 2
 """
+
+
+def _month_index(month: Column) -> Column:
+    return F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 5, 2).cast("int")
+
+
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """Customers active per (first-order month, month): how each monthly cohort keeps ordering.
+
+    A customer belongs to the cohort of its earliest readable order month and is active in every
+    month with an order; ``months_after`` counts months since the cohort month (0 for the first).
+    Orders without a readable month are not counted.  Orders are first reduced to distinct
+    (customer, month) pairs, so a customer with a huge number of orders is at most one row per
+    month, and the cohort month comes from a window over those few rows per customer.
+    """
+    active = orders.select(
+        F.col("order_customer_id").alias("customer_id"), month_key_iso("order_date").alias("month")
+    ).where(F.col("month").isNotNull()).distinct()
+    with_cohort = active.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    out = with_cohort.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("customers"))
+    return out.select("cohort", "month", (_month_index(F.col("month")) - _month_index(F.col("cohort")))
+                      .alias("months_after"), "customers")
+
+
+COHORT_RETENTION_SQL = f"""
+WITH a AS (SELECT DISTINCT o.order_customer_id AS customer_id, {_MONTH} AS month FROM shop_orders o
+           WHERE {_MONTH} IS NOT NULL),
+     f AS (SELECT customer_id, min(month) AS cohort FROM a GROUP BY 1)
+SELECT f.cohort, a.month,
+       CAST(substr(a.month, 1, 4) AS INTEGER) * 12 + CAST(substr(a.month, 5, 2) AS INTEGER)
+         - CAST(substr(f.cohort, 1, 4) AS INTEGER) * 12 - CAST(substr(f.cohort, 5, 2) AS INTEGER) AS months_after,
+       CAST(count(*) AS BIGINT) AS customers
+FROM a JOIN f ON a.customer_id = f.customer_id GROUP BY 1, 2, 3
+"""

@@ -78,6 +78,8 @@ CASES = {
     "revenue_by_department_month": (store_jobs.revenue_by_department_month, store.REVENUE_BY_DEPARTMENT_MONTH_SQL),
     "customer_first_order_month": (store_jobs.customer_first_order_month, store.CUSTOMER_FIRST_ORDER_MONTH_SQL),
     "normalized_status_counts": (store_jobs.normalized_status_counts, store.NORMALIZED_STATUS_COUNTS_SQL),
+    "cohort_retention": (store_jobs.cohort_retention, store.COHORT_RETENTION_SQL),
+    "report_counts_by_type": (incident_jobs.report_counts_by_type, incidents.REPORT_COUNTS_BY_TYPE_SQL),
 }
 
 # Jobs whose row order is part of the result.
