@@ -1,9 +1,11 @@
-"""Run one job: ``python -m tallyline.jobs MODULE.JOB FOLDER [OUTPUT]``.
+"""Run one job: ``python -m tallyline.jobs MODULE.JOB FOLDER [OUTPUT] [--option=value ...]``.
 
 ``MODULE`` is one of ``store_jobs``, ``incident_jobs``, ``export_jobs`` or ``stream_jobs`` and
 ``JOB`` a function of it, e.g. ``store_jobs.top_customers_dense``.  FOLDER holds the input
 tables as ``<table>.parquet``.  With OUTPUT the result is written there as Parquet (overwriting);
-without it the first rows are shown.  Cluster settings (master, executors, the shared
+without it the first rows are shown.  Options become keyword arguments of the job, such as
+``--n=10``, ``--month=202306``, ``--out_dir=/exports/typed`` for ``export_jobs.load_exports`` or
+``--work_dir=/streams/monthly`` to resume a stream from its saved progress.  Cluster settings (master, executors, the shared
 ``spark.checkpoint.dir``) come from ``spark-submit``; adaptive execution is switched on here.
 """
 
@@ -17,7 +19,14 @@ from pyspark.sql import SparkSession
 MODULES = ("store_jobs", "incident_jobs", "export_jobs", "stream_jobs")
 
 
+def _option(text: str) -> tuple[str, object]:
+    name, _, value = text[2:].partition("=")
+    return name, int(value) if value.lstrip("-").isdigit() and name != "month" else value
+
+
 def main(argv: list[str]) -> int:
+    options = dict(_option(a) for a in argv if a.startswith("--"))
+    argv = [a for a in argv if not a.startswith("--")]
     if len(argv) not in (2, 3) or "." not in argv[0] or argv[0].split(".")[0] not in MODULES:
         print(__doc__)
         return 2
@@ -30,7 +39,7 @@ def main(argv: list[str]) -> int:
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .getOrCreate()
     )
-    result = job(spark, argv[1])
+    result = job(spark, argv[1], **options)
     if len(argv) == 3:
         result.write.mode("overwrite").parquet(argv[2])
     else:
