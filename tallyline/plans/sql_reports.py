@@ -47,6 +47,36 @@ WHERE dense_rank <= :n
 """
 
 
+# Customers whose id appears on no order.
+INACTIVE_CUSTOMERS = """
+SELECT c.customer_id, c.customer_fname, c.customer_lname
+FROM shop_customers c LEFT ANTI JOIN shop_orders o ON c.customer_id = o.order_customer_id
+"""
+
+# Incidents per (month, type) over the parsed view `incident_dates` (date, type); the month is
+# yyyyMM when the first ten characters are a real MM/dd/yyyy date.
+MONTHLY_COUNTS_BY_TYPE = """
+SELECT CASE WHEN substring(date, 1, 10) RLIKE '^[0-9]{2}/[0-9]{2}/[0-9]{4}$'
+             AND try_to_date(substring(date, 1, 10), 'MM/dd/yyyy') IS NOT NULL
+            THEN concat(substring(date, 7, 4), substring(date, 1, 2)) END AS month,
+       type,
+       count(*) AS n
+FROM incident_dates
+GROUP BY 1, 2
+ORDER BY month ASC NULLS FIRST, n DESC, type ASC
+"""
+
+# The :k most frequent types at location :location over the parsed view `incident_locations`.
+TOP_TYPES_AT_LOCATION = """
+SELECT type, count(*) AS n
+FROM incident_locations
+WHERE location = :location
+GROUP BY type
+ORDER BY n DESC, type ASC
+LIMIT :k
+"""
+
+
 def register_views(tables: dict[str, DataFrame]) -> None:
     """Register each DataFrame as a temporary view under its name, replacing earlier ones."""
     for name, df in tables.items():
@@ -63,3 +93,26 @@ def top_customer_days(spark: SparkSession, items: DataFrame, orders: DataFrame,
     """Per-order-date top customers from SQL text over ``order_items`` and ``shop_orders``."""
     register_views({"order_items": items, "shop_orders": orders})
     return spark.sql(TOP_CUSTOMER_DAYS, args={"n": n})
+
+
+def inactive_customers(spark: SparkSession, customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Customers who never ordered, from SQL text over ``shop_customers`` and ``shop_orders``."""
+    register_views({"shop_customers": customers, "shop_orders": orders})
+    return spark.sql(INACTIVE_CUSTOMERS)
+
+
+def monthly_counts_by_type(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Incidents per month and type, from SQL text over the parsed view ``incident_dates``."""
+    from tallyline.sources.incident_lines import incident_dates
+
+    register_views({"incident_dates": incident_dates(lines)})
+    return spark.sql(MONTHLY_COUNTS_BY_TYPE)
+
+
+def top_types_at_location(spark: SparkSession, lines: DataFrame, location: str = "RESIDENCE",
+                          k: int = 3) -> DataFrame:
+    """The ``k`` most frequent types at ``location``, from SQL text over ``incident_locations``."""
+    from tallyline.sources.incident_lines import incident_locations
+
+    register_views({"incident_locations": incident_locations(lines)})
+    return spark.sql(TOP_TYPES_AT_LOCATION, args={"location": location, "k": k})

@@ -369,6 +369,29 @@ WHERE r.dense_rank <= {n}
 """
 
 
+def top_customers(items: DataFrame, orders: DataFrame, customers: DataFrame | None = None, n: int = 5,
+                  ties: str = "dense", grain: str = "month", names: str = "after",
+                  month: str | None = None) -> DataFrame:
+    """One entry point for the three readings of "top customers per month".
+
+    * ``ties="dense", grain="month", names="after"`` -- :func:`top_customers_dense`;
+    * ``ties="rank", grain="month", names="before"`` -- :func:`top_customers_rank`;
+    * ``ties="dense", grain="day", names=None`` -- :func:`top_customer_days`.
+
+    ``month`` (``'yyyyMM'``) restricts the report to one month; the date-prefix filter reaches
+    the Parquet scan.
+    """
+    if month is not None:
+        orders = orders.where(F.col("order_date").startswith(f"{month[:4]}-{month[4:6]}"))
+    if (ties, grain, names) == ("dense", "month", "after"):
+        return top_customers_dense(items, orders, customers, n)
+    if (ties, grain, names) == ("rank", "month", "before"):
+        return top_customers_rank(items, orders, customers, n)
+    if (ties, grain, names) == ("dense", "day", None):
+        return top_customer_days(items, orders, n)
+    raise ValueError(f"unsupported combination ties={ties!r}, grain={grain!r}, names={names!r}")
+
+
 # --- roll-ups ------------------------------------------------------------------------------
 
 

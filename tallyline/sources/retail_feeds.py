@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.numbers import parse_decimal_text, parse_whole_text
-from tallyline.functions.text import quoted_fields
+from tallyline.functions.text import plain_fields, quoted_fields
 
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_NUMBER = "bad_number"
@@ -106,11 +106,12 @@ def _feed_reason(fields: Column, feed_col: str) -> Column:
     return reason
 
 
-def _checked(lines: DataFrame, reason_of, keep, value_col: str) -> DataFrame:
+def _checked(lines: DataFrame, reason_of, keep, value_col: str, quoted: bool = True) -> DataFrame:
     # Split each line once and bind fields and reason together, so neither filter nor reason
     # re-evaluates the split.
+    fields = quoted_fields(value_col) if quoted else plain_fields(value_col)
     checked = F.transform(
-        F.array(quoted_fields(value_col)),
+        F.array(fields),
         lambda f: F.struct(f.alias("fields"), reason_of(f).alias("reason")),
     )
     kept = F.filter(checked, lambda p: keep(p["reason"]))
@@ -134,16 +135,26 @@ def typed_rows(parsed: DataFrame, feed: str) -> DataFrame:
     return good.select(*[_typed_field(F.col("fields"), i, t).alias(n) for i, (n, t) in enumerate(spec.fields)])
 
 
-def ingest_feed(lines: DataFrame, feed: str, feed_col: str = "feed", value_col: str = "value") -> DataFrame:
+def ingest_feed(lines: DataFrame, feed: str, feed_col: str = "feed", value_col: str = "value",
+                on_malformed: str = "drop", quoted: bool = True) -> DataFrame:
     """Well-formed lines of one feed as typed rows, repeated lines kept.
 
     ``lines`` may hold several feeds; only rows whose ``feed_col`` equals ``feed`` are read, and
-    the predicate reaches the Parquet scan.  Malformed lines are left out here; see
-    :func:`quarantine_lines` for them.
+    the predicate reaches the Parquet scan.  ``on_malformed="drop"`` leaves malformed lines out
+    (see :func:`quarantine_lines` for them); ``"fail"`` makes the job fail on the first one,
+    raised on the executors with the line and its reason.  ``quoted=False`` splits at every
+    comma, quotes being ordinary characters.
     """
+    if on_malformed not in ("drop", "fail"):
+        raise ValueError("on_malformed must be 'drop' or 'fail'")
     spec = FEEDS[feed]
     one_feed = lines.where(F.col(feed_col) == feed).select(value_col)
-    good = _checked(one_feed, lambda f: _reason(spec, f), lambda r: r.isNull(), value_col)
+    keep = (lambda r: r.isNull()) if on_malformed == "drop" else (lambda r: F.lit(True))
+    good = _checked(one_feed, lambda f: _reason(spec, f), keep, value_col, quoted)
+    if on_malformed == "fail":
+        failure = F.raise_error(F.concat(F.lit(f"malformed {feed} line ("), F.col("reason"), F.lit("): "),
+                                         F.col(value_col)))
+        good = good.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(failure.cast("boolean")))
     return good.select(*[_typed_field(F.col("fields"), i, t).alias(n) for i, (n, t) in enumerate(spec.fields)])
 
 
