@@ -108,3 +108,24 @@ def test_render_round_trip(spark):
     folder = os.path.join(tempfile.mkdtemp(prefix="render-"), "lines")
     write_lines(rendered, folder)
     assert spark.read.text(folder).count() >= 4
+
+
+def test_render_then_split_round_trip_on_random_text(spark):
+    import random
+
+    from tallyline.functions import quoted_fields
+
+    rng = random.Random(11)
+    alphabet = ['a', 'Z', ' ', ',', '"', '""', '\n', 'é', '0', "'", ';']
+
+    def text():
+        if rng.random() < 0.1:
+            return None
+        return "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8)))
+
+    rows = [(i, text(), text(), text()) for i in range(400)]
+    df = spark.createDataFrame(rows, "id bigint, a string, b string, c string")
+    parsed = render_delimited(df).select(quoted_fields("value").alias("f")).collect()
+    got = sorted((int(r["f"][0]), *r["f"][1:]) for r in parsed)
+    want = sorted((i, a or "", b or "", c or "") for i, a, b, c in rows)
+    assert got == want
