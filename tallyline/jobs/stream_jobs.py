@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.sources.tables import shared_folder
+from pyspark.sql.types import StructType
+
+from tallyline.sources.tables import TABLE_SCHEMAS, shared_folder
 from tallyline.streaming.incident_counts import current_counts, run_incident_counts
 
 
@@ -16,7 +18,8 @@ INCIDENT_FILES = "incident_lines.parquet"
 def _run(spark: SparkSession, source: str, counts: str, work_dir: str | None) -> DataFrame:
     work = work_dir or shared_folder(spark, f"incident-{counts}")
     sink, checkpoint = os.path.join(work, "counts"), os.path.join(work, "checkpoint")
-    run_incident_counts(spark, source, sink, checkpoint, counts, file_glob=INCIDENT_FILES)
+    schema = StructType.fromDDL(TABLE_SCHEMAS["incident_lines"])
+    run_incident_counts(spark, source, sink, checkpoint, counts, file_glob=INCIDENT_FILES, schema=schema)
     return current_counts(spark, sink, counts)
 
 

@@ -13,10 +13,31 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.sources.retail_feeds import FEEDS
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+# Column layout of the tables the jobs read.  Declaring it spares a schema-inference job per
+# read (one that opens file footers, which costs more the more files a table has).
+TABLE_SCHEMAS = {
+    "shop_customers": FEEDS["customers"].ddl,
+    "shop_orders": FEEDS["orders"].ddl,
+    "order_items": FEEDS["order_items"].ddl,
+    "products": FEEDS["products"].ddl,
+    "categories": FEEDS["categories"].ddl,
+    "departments": FEEDS["departments"].ddl,
+    "incident_lines": "file_name string, line_no bigint, arrived_at timestamp_ntz, value string",
+    "retail_lines": "feed string, file_name string, line_no bigint, value string",
+}
+
+
+def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
+    """Read the Parquet table ``name`` stored as ``<folder>/<name>.parquet``.
+
+    The schema is ``schema`` if given, else the declared layout of a known table, else inferred
+    from the files.
+    """
+    path = os.path.join(folder, f"{name}.parquet")
+    declared = schema or TABLE_SCHEMAS.get(name)
+    return (spark.read.schema(declared) if declared else spark.read).parquet(path)
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -79,11 +79,11 @@ def start_incident_counts(spark: SparkSession, source: str, sink: str, checkpoin
 
 def run_incident_counts(spark: SparkSession, source: str, sink: str, checkpoint: str,
                         counts: str = "month_type", max_files_per_trigger: int | None = None,
-                        file_glob: str | None = None) -> None:
+                        file_glob: str | None = None, schema=None) -> None:
     """Process every file that has arrived in ``source`` and return when done."""
     query = start_incident_counts(spark, source, sink, checkpoint, counts,
                                   max_files_per_trigger=max_files_per_trigger, available_now=True,
-                                  file_glob=file_glob)
+                                  file_glob=file_glob, schema=schema)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
