@@ -48,8 +48,9 @@ def value_ranks(df: DataFrame, partition: str, measure: str, kinds: tuple[str, .
        uses below see the same slices (range bounds come from sampling) and a lost executor
        does not recompute them;
     4. running sums are taken inside each (group, slice), and each slice's offset -- the rows
-       and values of the same group in earlier slices -- comes from a per-slice summary holding
-       at most ``slices`` + groups rows, which is small enough to broadcast by construction.
+       and values of the same group in earlier slices -- comes from a per-slice summary; only
+       groups spread over several slices need one, at most ``2 * slices`` rows, which is small
+       enough to broadcast by construction.
 
     Step 3 runs a job when this function is called.
     """
@@ -68,9 +69,12 @@ def value_ranks(df: DataFrame, partition: str, measure: str, kinds: tuple[str, .
         .withColumn("_rk_values_before", F.row_number().over(local) - 1)
     summary = sliced.groupBy("_rk_part", "_rk_slice").agg(
         F.sum("_rk_rows").alias("_rk_slice_rows"), F.count(F.lit(1)).alias("_rk_slice_values")
-    )
+    ).withColumn("_rk_span", F.count(F.lit(1)).over(Window.partitionBy("_rk_part")))
+    # Only a group spread over several slices needs offsets.  Each slice boundary is crossed by
+    # at most one group, so at most 2 * slices (group, slice) rows remain: safe to broadcast
+    # however many groups there are.
     earlier = Window.partitionBy("_rk_part").orderBy("_rk_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = summary.select(
+    offsets = summary.where(F.col("_rk_span") > 1).select(
         F.col("_rk_part").alias("_rk_opart"), F.col("_rk_slice").alias("_rk_oslice"),
         F.coalesce(F.sum("_rk_slice_rows").over(earlier), F.lit(0)).alias("_rk_row_offset"),
         F.coalesce(F.sum("_rk_slice_values").over(earlier), F.lit(0)).alias("_rk_value_offset"),
@@ -78,8 +82,8 @@ def value_ranks(df: DataFrame, partition: str, measure: str, kinds: tuple[str, .
     joined = sliced.join(
         F.broadcast(offsets),
         sliced["_rk_part"].eqNullSafe(offsets["_rk_opart"]) & (sliced["_rk_slice"] == offsets["_rk_oslice"]),
-        "inner",
-    )
+        "left",
+    ).fillna(0, ["_rk_row_offset", "_rk_value_offset"])
     formulas = {
         "rank": (F.col("_rk_row_offset") + F.col("_rk_rows_before") + 1).cast("int"),
         "dense_rank": (F.col("_rk_value_offset") + F.col("_rk_values_before") + 1).cast("int"),

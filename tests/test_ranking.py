@@ -53,3 +53,17 @@ def test_top_n_keeps_ties(spark):
     assert sorted((r["id"], r["rank"], r["dense_rank"]) for r in ranked.collect()) == [(0, 1, 1), (1, 1, 1), (2, 3, 2)]
     first = top_k(df, [F.col("v").desc(), F.col("id")], 4).collect()
     assert [r["id"] for r in first] == [0, 1, 2, 3]
+
+
+def test_many_small_groups(spark):
+    from tallyline.operators import ranking
+
+    rng = random.Random(3)
+    rows = [(i, f"g{rng.randint(0, 499)}", rng.randint(0, 5)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "id bigint, grp string, value bigint")
+    ranks = ranking.value_ranks(df, "grp", "value", ("rank", "dense_rank"), slices=16)
+    on = df["grp"].eqNullSafe(ranks["_rk_part"]) & df["value"].eqNullSafe(ranks["_rk_value"])
+    got = df.join(ranks, on).select("id", "rank", "dense_rank")
+    w = Window.partitionBy("grp").orderBy(F.col("value").desc())
+    want = df.select("id", F.rank().over(w).cast("int").alias("rank"), F.dense_rank().over(w).cast("int").alias("dense_rank"))
+    assert normalize(got.collect()) == normalize(want.collect())
