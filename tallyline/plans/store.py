@@ -20,7 +20,6 @@ from tallyline.functions.numbers import exact_amount, parse_whole_text, round_ha
 from tallyline.operators.aggregates import (
     collect_pairs,
     count_by,
-    items_per_order,
     measure_by_month_customer,
     nth_distinct_cutoff,
     orders_with_item_totals,

@@ -90,3 +90,48 @@ def test_entries_at_top_values_matches_window_cut(spark):
     assert [r["v"] for r in top] == sorted([r["v"] for r in top], reverse=True)
     few = df.select(entries_at_top_values(F.slice("e", 1, 2), "v", 5).alias("t")).first()["t"]
     assert len(few) == 2
+
+
+def _python_iso_month(text):
+    if text is None or len(text) < 7:
+        return None
+    head = text[:7]
+    if len(head) == 7 and head[:4].isascii() and head[:4].isdigit() and head[4] == "-" \
+            and head[5:].isascii() and head[5:].isdigit() and 1 <= int(head[5:]) <= 12:
+        return head[:4] + head[5:]
+    return None
+
+
+def _python_us_month(text):
+    import datetime as dt
+
+    if text is None:
+        return None
+    head = text[:10]
+    if len(head) != 10 or head[2] != "/" or head[5] != "/":
+        return None
+    mm, dd, yyyy = head[:2], head[3:5], head[6:]
+    if not all(p.isascii() and p.isdigit() for p in (mm, dd, yyyy)):
+        return None
+    try:
+        dt.date(int(yyyy), int(mm), int(dd))
+    except ValueError:
+        return None
+    return yyyy + mm
+
+
+def test_month_keys_match_plain_python_on_random_text(spark):
+    import random
+
+    rng = random.Random(5)
+    pieces = ["2019", "2020", "0000", "9999", "-", "/", "01", "02", "12", "13", "00", "29", "30", "31",
+              " ", "T", "Z", "1", "a", "10:00:00", "٣"]
+    texts = [None, ""] + ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 6))) for _ in range(1500)]
+    # Well-shaped dates too, most of them real, some impossible.
+    texts += [f"{rng.randint(1, 12):02d}/{rng.randint(1, 31):02d}/{rng.randint(1990, 2030)} 10:00:00 AM" for _ in range(500)]
+    texts += [f"{rng.randint(1990, 2030)}-{rng.randint(0, 13):02d}-{rng.randint(1, 31):02d} 10:00:00" for _ in range(500)]
+    df = spark.createDataFrame([(t,) for t in texts], "d string")
+    got = df.select("d", month_key_iso("d").alias("iso"), month_key_us("d").alias("us")).collect()
+    for r in got:
+        assert r["iso"] == _python_iso_month(r["d"]), r["d"]
+        assert r["us"] == _python_us_month(r["d"]), r["d"]
