@@ -70,3 +70,30 @@ def test_location_type_counts(spark):
     every_line = spark.createDataFrame([r for f in FILES for r in f], SCHEMA)
     expected = normalize(incident_locations(every_line).groupBy("location", "type").count().collect())
     assert got == expected
+
+
+def test_stop_while_running_then_resume(spark):
+    import time
+
+    from tallyline.streaming import start_incident_counts
+
+    work = tempfile.mkdtemp(prefix="stream-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    many = [_file(f"in/{i}.csv", 1 + i % 28, [(f"0{1 + i % 9}/1{i % 9}/2021 10:00:00 AM", t, "STREET")
+                                             for t in ("THEFT", "ARSON", "THEFT")]) for i in range(8)]
+    for i, rows in enumerate(many):
+        _land(spark, landing, rows, f"f{i}")
+    sink, checkpoint = os.path.join(work, "sink"), os.path.join(work, "checkpoint")
+
+    query = start_incident_counts(spark, landing, sink, checkpoint, "month_type", max_files_per_trigger=1,
+                                  processing_time="0 seconds", file_glob="*.parquet")
+    deadline = time.time() + 120
+    while len(query.recentProgress) < 3 and time.time() < deadline:
+        time.sleep(0.2)
+    query.stop()
+
+    run_incident_counts(spark, landing, sink, checkpoint, "month_type", file_glob="*.parquet")
+    got = normalize(current_counts(spark, sink).collect())
+    every_line = spark.createDataFrame([r for f in many for r in f], SCHEMA)
+    assert got == normalize(monthly_counts_by_type(every_line).collect())
