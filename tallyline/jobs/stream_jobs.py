@@ -5,28 +5,33 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql.types import StructType
 
-from tallyline.sources.tables import TABLE_SCHEMAS, shared_folder
+from tallyline.sources.tables import TABLE_SCHEMAS, is_directory, shared_folder
 from tallyline.streaming.incident_counts import current_counts, run_incident_counts
 
-
-INCIDENT_FILES = "incident_lines.parquet"
+INCIDENT_TABLE = "incident_lines.parquet"
 
 
-def _run(spark: SparkSession, source: str, counts: str, work_dir: str | None) -> DataFrame:
+def _run(spark: SparkSession, folder: str, counts: str, work_dir: str | None) -> DataFrame:
     work = work_dir or shared_folder(spark, f"incident-{counts}")
     sink, checkpoint = os.path.join(work, "counts"), os.path.join(work, "checkpoint")
     schema = StructType.fromDDL(TABLE_SCHEMAS["incident_lines"])
-    run_incident_counts(spark, source, sink, checkpoint, counts, file_glob=INCIDENT_FILES, schema=schema)
+    table = os.path.join(folder, INCIDENT_TABLE)
+    # A table written as a folder of part files is the stream's source folder itself; a single
+    # file is picked out of the table folder by name.
+    if is_directory(spark, table):
+        source, glob = table, None
+    else:
+        source, glob = folder, INCIDENT_TABLE
+    run_incident_counts(spark, source, sink, checkpoint, counts, file_glob=glob, schema=schema)
     return current_counts(spark, sink, counts)
 
 
 def monthly_counts_stream(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
-    """Monthly incident counts per type, kept by a stream over ``<folder>/incident_lines.parquet``.
+    """Monthly incident counts per type, kept by a stream over the folder's incident lines.
 
-    Reusing ``work_dir`` resumes from the saved progress: only files not yet counted are read.
+    ``<folder>/incident_lines.parquet`` may be one file or a folder of part files.  Reusing ``work_dir`` resumes from the saved progress: only files not yet counted are read.
     """
     return _run(spark, folder, "month_type", work_dir)
 

@@ -40,6 +40,14 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: str | None =
     return (spark.read.schema(declared) if declared else spark.read).parquet(path)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a directory, on whatever file system it names (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files one row per line (column ``value``), nothing trimmed or split."""
     return spark.read.text(path)

@@ -97,3 +97,14 @@ def test_stop_while_running_then_resume(spark):
     got = normalize(current_counts(spark, sink).collect())
     every_line = spark.createDataFrame([r for f in many for r in f], SCHEMA)
     assert got == normalize(monthly_counts_by_type(every_line).collect())
+
+
+def test_stream_job_reads_a_table_written_as_a_folder(spark):
+    from tallyline.jobs import stream_jobs
+
+    folder = tempfile.mkdtemp(prefix="tables-")
+    every_line = spark.createDataFrame([r for f in FILES for r in f], SCHEMA)
+    every_line.withColumn("arrived_at", every_line["arrived_at"].cast("timestamp_ntz")).repartition(3) \
+        .write.parquet(os.path.join(folder, "incident_lines.parquet"))
+    got = normalize(stream_jobs.monthly_counts_stream(spark, folder).collect())
+    assert got == normalize(monthly_counts_by_type(every_line).collect())
