@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
-from decimal import Decimal
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from table_compare import Duck
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -48,43 +47,6 @@ def sf0001(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, Decimal):
-        return round(float(v), 6)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def normalize(rows) -> list[tuple]:
-    """Rows as plain tuples with floats rounded, sorted so that order does not matter."""
-    out = [tuple(_norm(x) for x in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
-def ordered(rows) -> list[tuple]:
-    return [tuple(_norm(x) for x in r) for r in rows]
-
-
-class Duck:
-    """DuckDB over a folder of Parquet tables, each registered as a view under its name."""
-
-    def __init__(self, folder: str):
-        self.con = duckdb.connect()
-        for f in sorted(os.listdir(folder)):
-            if f.endswith(".parquet"):
-                self.con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM '{os.path.join(folder, f)}'")
-
-    def rows(self, sql: str):
-        return self.con.execute(sql).fetchall()
-
-
 @pytest.fixture(scope="session")
 def duck001(sf001) -> Duck:
     return Duck(sf001)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import normalize, ordered
+from table_compare import normalize, ordered
 from tallyline.jobs import export_jobs, incident_jobs, store_jobs, stream_jobs
 from tallyline.plans import incidents, store
 from tallyline.sources import retail_feeds as feeds

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import normalize
+from table_compare import normalize
 from tallyline.functions import entries_at_top_values
 from tallyline.operators import top_n_per_group
 from tallyline.plans import incidents, store

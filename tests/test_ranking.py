@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from conftest import normalize
+from table_compare import normalize
 from tallyline.operators.ranking import rank_within, top_k, top_n_per_group
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import normalize, ordered
+from table_compare import normalize, ordered
 from tallyline.plans import incidents, sql_reports, store
 from tallyline.sources import ingest_feed
 from tallyline.sources.tables import read_table

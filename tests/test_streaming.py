@@ -6,7 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
-from conftest import normalize
+from table_compare import normalize
 from tallyline.plans.incidents import monthly_counts_by_type
 from tallyline.sources.incident_lines import incident_locations
 from tallyline.streaming import current_counts, run_incident_counts
