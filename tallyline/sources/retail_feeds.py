@@ -140,22 +140,27 @@ def ingest_feed(lines: DataFrame, feed: str, feed_col: str = "feed", value_col:
     """Well-formed lines of one feed as typed rows, repeated lines kept.
 
     ``lines`` may hold several feeds; only rows whose ``feed_col`` equals ``feed`` are read, and
-    the predicate reaches the Parquet scan.  ``on_malformed="drop"`` leaves malformed lines out
-    (see :func:`quarantine_lines` for them); ``"fail"`` makes the job fail on the first one,
-    raised on the executors with the line and its reason.  ``quoted=False`` splits at every
-    comma, quotes being ordinary characters.
+    the predicate reaches the Parquet scan.  ``on_malformed`` decides what happens to a
+    malformed line: ``"drop"`` leaves it out (see :func:`quarantine_lines` for those lines),
+    ``"fail"`` fails the job on the first one, raised on the executors with the line and its
+    reason, and ``"keep"`` returns every line with the raw ``value`` and ``reason`` added and
+    NULL in fields that could not be read.  ``quoted=False`` splits at every comma, quotes
+    being ordinary characters.
     """
-    if on_malformed not in ("drop", "fail"):
-        raise ValueError("on_malformed must be 'drop' or 'fail'")
+    if on_malformed not in ("drop", "fail", "keep"):
+        raise ValueError("on_malformed must be 'drop', 'fail' or 'keep'")
     spec = FEEDS[feed]
     one_feed = lines.where(F.col(feed_col) == feed).select(value_col)
     keep = (lambda r: r.isNull()) if on_malformed == "drop" else (lambda r: F.lit(True))
-    good = _checked(one_feed, lambda f: _reason(spec, f), keep, value_col, quoted)
+    checked = _checked(one_feed, lambda f: _reason(spec, f), keep, value_col, quoted)
     if on_malformed == "fail":
         failure = F.raise_error(F.concat(F.lit(f"malformed {feed} line ("), F.col("reason"), F.lit("): "),
                                          F.col(value_col)))
-        good = good.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(failure.cast("boolean")))
-    return good.select(*[_typed_field(F.col("fields"), i, t).alias(n) for i, (n, t) in enumerate(spec.fields)])
+        checked = checked.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(failure.cast("boolean")))
+    typed = [_typed_field(F.col("fields"), i, t).alias(n) for i, (n, t) in enumerate(spec.fields)]
+    if on_malformed == "keep":
+        return checked.select(*typed, value_col, "reason")
+    return checked.select(*typed)
 
 
 def quarantine_lines(lines: DataFrame, feed_col: str = "feed", value_col: str = "value") -> DataFrame:

@@ -65,3 +65,12 @@ def test_ingest_fail_and_plain_split(spark):
     # With quoting off, the quoted comma shifts the fields and the customer id is no number.
     assert ingest_feed(quoted, "orders").count() == 1
     assert ingest_feed(quoted, "orders", quoted=False).count() == 0
+
+
+def test_ingest_keep_returns_every_line_with_reason(spark):
+    lines = spark.createDataFrame([("orders", "1,2020-01-03,1,OPEN"), ("orders", "x,2020-01-03,1,OPEN"), ("orders", "")],
+                                  "feed string, value string")
+    rows = sorted(ingest_feed(lines, "orders", on_malformed="keep").collect(), key=lambda r: r["value"])
+    assert [(r["order_id"], r["reason"]) for r in rows] == [(None, "too_few_fields"), (1, None), (None, "bad_number")]
+    with pytest.raises(ValueError):
+        ingest_feed(lines, "orders", on_malformed="ignore")
