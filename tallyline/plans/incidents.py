@@ -39,9 +39,9 @@ _US_MONTH_SQL = (
 )
 
 
-def type_counts(lines: DataFrame) -> DataFrame:
+def type_counts(lines: DataFrame, quoted: bool = True) -> DataFrame:
     """Lines per primary type (field 5 as written); headers and lines under six fields skipped."""
-    return count_by(incident_dates(lines), "type")
+    return count_by(incident_dates(lines, quoted=quoted), "type")
 
 
 TYPE_COUNTS_SQL = f"SELECT f[6] AS type, CAST(count(*) AS BIGINT) AS n FROM ({_DATED_SQL}) d GROUP BY 1"
@@ -55,12 +55,13 @@ def type_counts_sorted(lines: DataFrame) -> DataFrame:
 TYPE_COUNTS_SORTED_SQL = TYPE_COUNTS_SQL + " ORDER BY n DESC, type"
 
 
-def monthly_counts_by_type(lines: DataFrame) -> DataFrame:
+def monthly_counts_by_type(lines: DataFrame, quoted: bool = True) -> DataFrame:
     """Lines per (month, type), month from the ``MM/dd/yyyy`` date field (NULL when unreadable).
 
-    Sorted by month ascending (NULL first), count descending, type ascending.
+    Sorted by month ascending (NULL first), count descending, type ascending.  ``quoted=False``
+    reads fields by a plain split at every comma.
     """
-    dated = incident_dates(lines)
+    dated = incident_dates(lines, quoted=quoted)
     counts = count_by(dated, month_key_us("date").alias("month"), F.col("type"))
     return counts.orderBy(F.col("month").asc_nulls_first(), F.col("n").desc(), F.col("type").asc())
 
@@ -71,13 +72,15 @@ FROM ({_DATED_SQL}) d GROUP BY 1, 2 ORDER BY month ASC NULLS FIRST, n DESC, type
 """
 
 
-def top_types_at_location(lines: DataFrame, location: str = "RESIDENCE", k: int = 3) -> DataFrame:
+def top_types_at_location(lines: DataFrame, location: str = "RESIDENCE", k: int = 3,
+                          quoted: bool = True) -> DataFrame:
     """The ``k`` most frequent types among lines whose location (field 7) equals ``location`` exactly.
 
     Ties at the cut go to the type that sorts first.  Each partition keeps only its own ``k``
-    best types before the final merge.
+    best types before the final merge.  ``quoted=False`` reads fields by a plain split at every
+    comma, so a quoted comma shifts the later fields.
     """
-    located = incident_locations(lines).where(F.col("location") == F.lit(location))
+    located = incident_locations(lines, quoted=quoted).where(F.col("location") == F.lit(location))
     return top_k(count_by(located, "type"), [F.col("n").desc(), F.col("type").asc()], k)
 
 

@@ -113,6 +113,9 @@ def test_monthly_counts_by_type(incident_lines):
 def test_top_types_at_location(incident_lines):
     got = [tuple(r) for r in incidents.top_types_at_location(incident_lines, "RESIDENCE", 3).collect()]
     assert got == [("THEFT", 3), ("BATTERY", 2), ("ARSON", 1)]
+    # A plain split shifts record 5's location, so BATTERY loses a line there.
+    plain = [tuple(r) for r in incidents.top_types_at_location(incident_lines, "RESIDENCE", 3, quoted=False).collect()]
+    assert plain == [("THEFT", 3), ("ARSON", 1), ("BATTERY", 1)]
 
 
 def test_headers_and_short_lines(incident_lines):
