@@ -13,7 +13,8 @@ from tallyline.streaming.incident_counts import current_counts, run_incident_cou
 INCIDENT_TABLE = "incident_lines.parquet"
 
 
-def _run(spark: SparkSession, folder: str, counts: str, work_dir: str | None) -> DataFrame:
+def _run(spark: SparkSession, folder: str, counts: str, work_dir: str | None,
+         max_files_per_trigger: int | None) -> DataFrame:
     work = work_dir or shared_folder(spark, f"incident-{counts}")
     sink, checkpoint = os.path.join(work, "counts"), os.path.join(work, "checkpoint")
     schema = StructType.fromDDL(TABLE_SCHEMAS["incident_lines"])
@@ -24,11 +25,13 @@ def _run(spark: SparkSession, folder: str, counts: str, work_dir: str | None) ->
         source, glob = table, None
     else:
         source, glob = folder, INCIDENT_TABLE
-    run_incident_counts(spark, source, sink, checkpoint, counts, file_glob=glob, schema=schema)
+    run_incident_counts(spark, source, sink, checkpoint, counts, max_files_per_trigger=max_files_per_trigger,
+                        file_glob=glob, schema=schema)
     return current_counts(spark, sink, counts)
 
 
-def monthly_counts_stream(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+def monthly_counts_stream(spark: SparkSession, folder: str, work_dir: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Monthly incident counts per type, kept by a stream over the folder's incident lines.
 
     ``<folder>/incident_lines.parquet`` may be one file or a folder of part files.  Reusing ``work_dir`` resumes from the saved progress: only files not yet counted are read.
@@ -36,6 +39,7 @@ def monthly_counts_stream(spark: SparkSession, folder: str, work_dir: str | None
     return _run(spark, folder, "month_type", work_dir)
 
 
-def location_type_counts_stream(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+def location_type_counts_stream(spark: SparkSession, folder: str, work_dir: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Running incident counts per (location, type) over ``<folder>/incident_lines.parquet``."""
-    return _run(spark, folder, "location_type", work_dir)
+    return _run(spark, folder, "location_type", work_dir, max_files_per_trigger)
