@@ -34,9 +34,11 @@ def monthly_counts_stream(spark: SparkSession, folder: str, work_dir: str | None
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Monthly incident counts per type, kept by a stream over the folder's incident lines.
 
-    ``<folder>/incident_lines.parquet`` may be one file or a folder of part files.  Reusing ``work_dir`` resumes from the saved progress: only files not yet counted are read.
+    ``<folder>/incident_lines.parquet`` may be one file or a folder of part files.  Reusing
+    ``work_dir`` resumes from the saved progress: only files not yet counted are read.
+    ``max_files_per_trigger`` bounds each micro-batch.
     """
-    return _run(spark, folder, "month_type", work_dir)
+    return _run(spark, folder, "month_type", work_dir, max_files_per_trigger)
 
 
 def location_type_counts_stream(spark: SparkSession, folder: str, work_dir: str | None = None,
