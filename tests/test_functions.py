@@ -135,3 +135,48 @@ def test_month_keys_match_plain_python_on_random_text(spark):
     for r in got:
         assert r["iso"] == _python_iso_month(r["d"]), r["d"]
         assert r["us"] == _python_us_month(r["d"]), r["d"]
+
+
+def _python_fields(line):
+    """Plain-Python statement of the splitting rules, for comparison."""
+    fields, i, n = [], 0, len(line)
+    while True:
+        if i < n and line[i] == '"':
+            i += 1
+            buf = []
+            while i < n:
+                if line[i] == '"':
+                    if i + 1 < n and line[i + 1] == '"':
+                        buf.append('"')
+                        i += 2
+                        continue
+                    i += 1
+                    break
+                buf.append(line[i])
+                i += 1
+            fields.append("".join(buf))
+            # Anything between the closing quote and the next comma is not part of any field.
+            while i < n and line[i] != ",":
+                i += 1
+        else:
+            j = line.find(",", i)
+            j = n if j < 0 else j
+            fields.append(line[i:j])
+            i = j
+        if i >= n:
+            return fields
+        i += 1  # the comma
+        if i == n:
+            fields.append("")
+            return fields
+
+
+def test_quoted_fields_match_plain_python_on_random_lines(spark):
+    import random
+
+    rng = random.Random(9)
+    lines = ["".join(rng.choice('a,,"" b') for _ in range(rng.randint(0, 14))) for _ in range(3000)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, v string")
+    got = {r["i"]: list(r["f"]) for r in df.select("i", quoted_fields("v").alias("f")).collect()}
+    for i, line in enumerate(lines):
+        assert got[i] == _python_fields(line), line
