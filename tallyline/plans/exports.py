@@ -8,6 +8,7 @@ reports then run unchanged on the parsed tables.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,20 +22,27 @@ def load_retail_exports(spark: SparkSession, lines: DataFrame, out_dir: str) ->
 
     Layout under ``out_dir``: ``_parsed`` (every line split and checked once, partitioned by
     feed), one folder per feed with its typed rows, and ``quarantine`` (feed, file_name,
-    line_no, value, reason).  Every write overwrites, so rerunning on the same input yields the
-    same tables.  Returns per-feed counts -- lines, accepted, malformed -- read from the written
-    parsed table, so nothing is parsed twice.
+    line_no, value, reason); the per-feed and quarantine writes run as concurrent jobs.  Every
+    write overwrites, so rerunning on the same input yields the same tables.  Returns per-feed
+    counts -- lines, accepted, malformed -- read from the written parsed table, so nothing is
+    parsed twice.
     """
     parsed_dir = os.path.join(out_dir, "_parsed")
     parse_feed_lines(lines).select("feed", "file_name", "line_no", "value", "fields", "reason") \
         .write.mode("overwrite").partitionBy("feed").parquet(parsed_dir)
     parsed = spark.read.parquet(parsed_dir)
-    for feed in FEEDS:
-        typed_rows(parsed.where(F.col("feed") == feed), feed).write.mode("overwrite").parquet(
-            os.path.join(out_dir, feed)
-        )
-    parsed.where(F.col("reason").isNotNull()).select("feed", "file_name", "line_no", "value", "reason") \
-        .write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    writes = [
+        (typed_rows(parsed.where(F.col("feed") == feed), feed), os.path.join(out_dir, feed)) for feed in FEEDS
+    ]
+    writes.append((
+        parsed.where(F.col("reason").isNotNull()).select("feed", "file_name", "line_no", "value", "reason"),
+        os.path.join(out_dir, "quarantine"),
+    ))
+    # The writes are independent jobs; submitting them together lets small feeds share the
+    # cluster instead of queueing behind the largest one.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(df.write.mode("overwrite").parquet, path) for df, path in writes]:
+            done.result()
     return parsed.groupBy("feed").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
