@@ -39,6 +39,17 @@ _US_MONTH_SQL = (
 )
 
 
+def _may_hold(lines: DataFrame, value: str) -> DataFrame:
+    """Keep only lines that can have a field equal to ``value``: a cheap test before splitting.
+
+    A field equal to a text without double quotes appears verbatim in its line, quoted or not,
+    so lines lacking the text cannot match and skip the split altogether.
+    """
+    if '"' in value or value == "":
+        return lines
+    return lines.where(F.instr(F.col("value"), value) > 0)
+
+
 def type_counts(lines: DataFrame, quoted: bool = True) -> DataFrame:
     """Lines per primary type (field 5 as written); headers and lines under six fields skipped."""
     return count_by(incident_dates(lines, quoted=quoted), "type")
@@ -80,7 +91,7 @@ def top_types_at_location(lines: DataFrame, location: str = "RESIDENCE", k: int
     best types before the final merge.  ``quoted=False`` reads fields by a plain split at every
     comma, so a quoted comma shifts the later fields.
     """
-    located = incident_locations(lines, quoted=quoted).where(F.col("location") == F.lit(location))
+    located = incident_locations(_may_hold(lines, location), quoted=quoted).where(F.col("location") == F.lit(location))
     return top_k(count_by(located, "type"), [F.col("n").desc(), F.col("type").asc()], k)
 
 
@@ -93,7 +104,7 @@ WHERE f[8] = '{location}' GROUP BY 1 ORDER BY n DESC, type LIMIT {k}
 
 def lines_at_location(lines: DataFrame, location: str = "RESIDENCE") -> DataFrame:
     """Lines (at least eight fields) whose location equals ``location`` exactly: file, line, type, location."""
-    kept = split_where(lines, lambda f: (F.size(f) > LOCATION_FIELD) & (F.get(f, LOCATION_FIELD) == F.lit(location)))
+    kept = split_where(_may_hold(lines, location), lambda f: (F.size(f) > LOCATION_FIELD) & (F.get(f, LOCATION_FIELD) == F.lit(location)))
     return kept.select("file_name", "line_no", F.get("fields", TYPE_FIELD).alias("type"),
                        F.get("fields", LOCATION_FIELD).alias("location"))
 
