@@ -4,12 +4,15 @@ Delivered files land in a source folder (Parquet rows of ``file_name, line_no, a
 value``).  The file source picks up new files in arrival (modification-time) order; lines are
 parsed exactly as the batch reports parse them and counted per key with a streaming
 aggregation whose running totals live in the checkpointed state store.  There is no watermark:
-a line dated months earlier still adds to its own, older month.
-
-Each micro-batch's updated totals are written by ``foreachBatch`` to ``<sink>/batch_id=<id>``
-with overwrite, so replaying a batch after a failure rewrites the same folder instead of adding
-to it.  Together with the checkpoint (offsets and state), every line counts exactly once across
-stops and restarts.  :func:`current_counts` reads the result table: the latest total per key.
+a line dated months earlier still adds to its own, older month.  The state holds one row per
+key -- (month, type) or (location, type) -- so it stays small however many lines arrive.
+
+Each micro-batch emits the complete current table, which ``foreachBatch`` writes to
+``<sink>/version=<batch id>`` with overwrite: replaying a batch after a failure rewrites the
+same version with the same rows.  Together with the checkpoint (offsets and state), every line
+counts exactly once across stops and restarts.  :func:`current_counts` reads only the newest
+committed version, so reading stays as cheap as the table is small, however long the stream
+has run; older versions can be removed by a retention policy.
 """
 
 from __future__ import annotations
@@ -63,10 +66,10 @@ def start_incident_counts(spark: SparkSession, source: str, sink: str, checkpoin
     running = _keyed(lines, counts).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
+        batch.write.mode("overwrite").parquet(os.path.join(sink, f"version={batch_id}"))
 
     writer = (
-        running.writeStream.outputMode("update")
+        running.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write_batch)
     )
@@ -89,8 +92,28 @@ def run_incident_counts(spark: SparkSession, source: str, sink: str, checkpoint:
         raise query.exception()
 
 
+def _latest_version(spark: SparkSession, sink: str) -> str | None:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(sink)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    versions = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version=") and name[len("version="):].isdigit():
+            versions.append((int(name[len("version="):]), status.getPath()))
+    for _, path in sorted(versions, reverse=True):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+            return path.toString()
+    return None
+
+
 def current_counts(spark: SparkSession, sink: str, counts: str = "month_type") -> DataFrame:
-    """The result table: per key, the total written by the latest batch that updated it."""
+    """The result table: the newest committed version written by the stream (empty before any)."""
     keys = COUNT_KEYS[counts]
-    written = spark.read.parquet(sink)
-    return written.groupBy(*keys).agg(F.max_by("n", "batch_id").alias("n"))
+    schema = ", ".join(f"{k} string" for k in keys) + ", n bigint"
+    latest = _latest_version(spark, sink)
+    if latest is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(latest)

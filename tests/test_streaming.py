@@ -108,3 +108,9 @@ def test_stream_job_reads_a_table_written_as_a_folder(spark):
         .write.parquet(os.path.join(folder, "incident_lines.parquet"))
     got = normalize(stream_jobs.monthly_counts_stream(spark, folder).collect())
     assert got == normalize(monthly_counts_by_type(every_line).collect())
+
+
+def test_counts_before_any_batch_are_empty(spark):
+    sink = os.path.join(tempfile.mkdtemp(prefix="stream-"), "sink")
+    empty = current_counts(spark, sink, "location_type")
+    assert empty.columns == ["location", "type", "n"] and empty.count() == 0
