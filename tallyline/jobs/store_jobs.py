@@ -189,6 +189,18 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return store.cohort_retention(orders)
 
 
+def order_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids listed with more than one status."""
+    (orders,) = _tables(spark, folder, "shop_orders")
+    return store.order_status_changes(orders)
+
+
+def repeated_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids listed more than once."""
+    (customers,) = _tables(spark, folder, "shop_customers")
+    return store.repeated_customers(customers)
+
+
 def normalized_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Orders per (month, status) with statuses trimmed and upper-cased."""
     (orders,) = _tables(spark, folder, "shop_orders")

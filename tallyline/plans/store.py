@@ -609,3 +609,53 @@ SELECT f.cohort, a.month,
        CAST(count(*) AS BIGINT) AS customers
 FROM a JOIN f ON a.customer_id = f.customer_id GROUP BY 1, 2, 3
 """
+
+
+# --- data quality ---------------------------------------------------------------------------
+
+
+# Stand-in for a NULL status inside sets and sorts (it sorts before every other text).
+_NUL = "\x00"
+
+
+def order_status_changes(orders: DataFrame) -> DataFrame:
+    """Order ids listed with more than one distinct status, with those statuses and the row count.
+
+    ``statuses`` is sorted, NULL first when present; each order holds a handful of statuses at
+    most, so the per-order list stays small.  Statuses are compared as written.
+    """
+    per_order = orders.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.coalesce(F.col("order_status"), F.lit(_NUL))).alias("_n"),
+        F.array_sort(F.collect_set(F.coalesce(F.col("order_status"), F.lit(_NUL)))).alias("_s"),
+    )
+    changed = per_order.where(F.col("_n") > 1)
+    return changed.select(
+        "order_id",
+        F.transform("_s", lambda x: F.when(x != F.lit(_NUL), x)).alias("statuses"),
+        "rows",
+    )
+
+
+ORDER_STATUS_CHANGES_SQL = """
+SELECT order_id, list_sort(list(DISTINCT order_status), 'ASC', 'NULLS FIRST') AS statuses,
+       CAST(count(*) AS BIGINT) AS rows
+FROM shop_orders GROUP BY order_id HAVING count(DISTINCT coalesce(order_status, chr(0))) > 1
+"""
+
+
+def repeated_customers(customers: DataFrame) -> DataFrame:
+    """Customer ids listed more than once, with how often and how many distinct e-mails.
+
+    Every report that joins names yields one row per listing, so these ids multiply rows.
+    """
+    per_id = customers.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("customer_email").alias("emails")
+    )
+    return per_id.where(F.col("rows") > 1)
+
+
+REPEATED_CUSTOMERS_SQL = """
+SELECT customer_id, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT customer_email) AS BIGINT) AS emails
+FROM shop_customers GROUP BY customer_id HAVING count(*) > 1
+"""

@@ -80,6 +80,8 @@ CASES = {
     "normalized_status_counts": (store_jobs.normalized_status_counts, store.NORMALIZED_STATUS_COUNTS_SQL),
     "cohort_retention": (store_jobs.cohort_retention, store.COHORT_RETENTION_SQL),
     "report_counts_by_type": (incident_jobs.report_counts_by_type, incidents.REPORT_COUNTS_BY_TYPE_SQL),
+    "order_status_changes": (store_jobs.order_status_changes, store.ORDER_STATUS_CHANGES_SQL),
+    "repeated_customers": (store_jobs.repeated_customers, store.REPEATED_CUSTOMERS_SQL),
 }
 
 # Jobs whose row order is part of the result.
