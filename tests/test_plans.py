@@ -60,3 +60,12 @@ def test_items_are_summed_per_order_before_the_join(spark, sf001):
     # Partial and final aggregate per order id sit below the join with the orders.
     join_at = plan.index("SortMergeJoin") if "SortMergeJoin" in plan else plan.index("BroadcastHashJoin")
     assert "HashAggregate" in plan[join_at:]
+
+
+def test_whole_month_ranking_is_sliced(spark, sf001):
+    import re
+
+    plan = _plan(store_jobs.quantity_rank(spark, sf001))
+    # Running sums over values are keyed by (month, slice); no window is keyed by the month alone.
+    assert re.search(r"windowspecdefinition\(_rk_part#\d+, _rk_slice#\d+, _rk_value", plan)
+    assert not re.search(r"windowspecdefinition\(month#", plan)
