@@ -20,6 +20,7 @@ from tallyline.operators.ranking import top_k
 from tallyline.sources.incident_lines import (
     DATE_FIELD,
     DATE_HEADER,
+    drop_header_rows,
     LOCATION_FIELD,
     TYPE_FIELD,
     incident_dates,
@@ -142,8 +143,6 @@ def plain_field_sql(position: int = LOCATION_FIELD) -> str:
 
 def headerless_lines(lines: DataFrame) -> DataFrame:
     """Every line that is not a header (field 2 exactly ``'Date'``), columns unchanged."""
-    from tallyline.sources.incident_lines import drop_header_rows
-
     return drop_header_rows(lines).select("file_name", "line_no", "value")
 
 

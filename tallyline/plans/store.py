@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tallyline.functions.dates import is_iso_date_on_or_after, month_key_iso, month_number_iso
-from tallyline.functions.numbers import exact_amount, parse_whole_text, round_half_up
+from tallyline.functions.numbers import exact_amount, parse_whole_text, round_half_up, unit_price
 from tallyline.operators.aggregates import (
     collect_pairs,
     count_by,
@@ -492,8 +492,6 @@ WHERE order_item_subtotal IS NOT NULL ORDER BY order_item_subtotal DESC, order_i
 
 def item_unit_prices(items: DataFrame) -> DataFrame:
     """Per item row: ``unit_price`` = exact subtotal / quantity rounded half away from zero to cents."""
-    from tallyline.functions.numbers import unit_price
-
     return items.select("order_item_id", unit_price("order_item_subtotal", "order_item_quantity").alias("unit_price"))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.numbers import parse_decimal_text, parse_whole_text
-from tallyline.functions.text import plain_fields, quoted_fields
+from tallyline.functions.text import QUOTED_FIELDS_DUCKDB, plain_fields, quoted_fields
 
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_NUMBER = "bad_number"
@@ -193,8 +193,6 @@ def _duck_reason(feed: Feed) -> str:
 
 
 def _duck_parsed(feed: Feed) -> str:
-    from tallyline.functions.text import QUOTED_FIELDS_DUCKDB
-
     return (f"SELECT *, {_duck_reason(feed)} AS reason FROM "
             f"(SELECT *, {QUOTED_FIELDS_DUCKDB} AS f FROM retail_lines WHERE feed = '{feed.name}') s")
 
