@@ -7,8 +7,10 @@ from tallyline.functions.dates import (
     month_number_iso,
 )
 from tallyline.functions.numbers import (
+    cents,
     exact_amount,
     is_finite,
+    money_from_cents,
     parse_decimal_text,
     parse_whole_text,
     round_half_up,
@@ -25,11 +27,13 @@ from tallyline.functions.arrays import entries_at_top_values
 
 __all__ = [
     "entries_at_top_values",
+    "cents",
     "exact_amount",
     "field_at",
     "is_finite",
     "is_iso_date_on_or_after",
     "join_with_space",
+    "money_from_cents",
     "month_key_iso",
     "month_key_us",
     "month_number_iso",

@@ -46,6 +46,21 @@ def exact_amount(amount: Column | str, scale: int = MONEY_SCALE) -> Column:
     return _col(amount).cast(f"decimal({MONEY_PRECISION},{scale})")
 
 
+def cents(amount: Column | str, scale: int = MONEY_SCALE) -> Column:
+    """A money value as an exact whole number of hundredths (``bigint``), NULL stays NULL.
+
+    The value is first taken at two decimals exactly as :func:`exact_amount` does.  Sums and
+    comparisons of whole numbers run on plain longs, while sums of ``decimal(18,2)`` widen to a
+    ``decimal(28,2)`` buffer held as an arbitrary-precision object; the result is the same.
+    """
+    return (exact_amount(amount, scale) * (10 ** scale)).cast("bigint")
+
+
+def money_from_cents(value: Column | str, scale: int = MONEY_SCALE) -> Column:
+    """Hundredths back to a money ``double`` (correctly rounded division of exact integers)."""
+    return _col(value).cast("double") / (10 ** scale)
+
+
 def round_half_up(amount: Column | str, scale: int = MONEY_SCALE) -> Column:
     """Round a decimal to ``scale`` places, halves away from zero."""
     return F.round(_col(amount), scale)

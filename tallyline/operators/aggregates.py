@@ -1,7 +1,8 @@
 """Grouped counts and exact sums.
 
-Revenue and quantity per (month, customer) are the base of most store reports.  They are
-computed in two steps: items are first summed per order id -- a map-side-combined aggregate that
+Revenue and quantity per (month, customer) are the base of most store reports.  Revenue is
+carried as an exact whole number of cents (``bigint``) until a report outputs it, so every sum
+and ranking runs on longs.  Both measures are computed in two steps: items are first summed per order id -- a map-side-combined aggregate that
 turns an order with thousands of items into one row -- and only then joined to the orders and
 summed per (month, customer).  This keeps the join's shuffle to at most one row per order on the
 item side and removes skew from very large orders.
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tallyline.functions.dates import month_key_iso
-from tallyline.functions.numbers import exact_amount
+from tallyline.functions.numbers import cents
 
 
 def count_by(df: DataFrame, *keys: Column | str, name: str = "n") -> DataFrame:
@@ -23,12 +24,12 @@ def count_by(df: DataFrame, *keys: Column | str, name: str = "n") -> DataFrame:
 
 
 def exact_sum(amount: Column | str, scale: int = 2) -> Column:
-    """Sum of a money column as an exact decimal; NULLs are skipped and an all-NULL group is NULL."""
-    return F.sum(exact_amount(amount, scale))
+    """Exact sum of a money column in cents (``bigint``); NULLs are skipped, an all-NULL group is NULL."""
+    return F.sum(cents(amount, scale))
 
 
 def items_per_order(items: DataFrame) -> DataFrame:
-    """Per ``order_item_order_id``: exact revenue, summed quantity and number of item rows."""
+    """Per ``order_item_order_id``: exact revenue in cents, summed quantity and number of item rows."""
     return items.groupBy(F.col("order_item_order_id").alias("order_id")).agg(
         exact_sum("order_item_subtotal").alias("revenue"),
         F.sum(F.col("order_item_quantity").cast("bigint")).alias("quantity"),
@@ -46,7 +47,7 @@ def orders_with_item_totals(items: DataFrame, orders: DataFrame, order_cols: lis
 def measure_by_month_customer(items: DataFrame, orders: DataFrame, measure: str = "revenue") -> DataFrame:
     """``month, customer_id, <measure>`` over every item-order pair, any status.
 
-    ``revenue`` is the exact decimal sum of subtotals (groups with no non-NULL subtotal are left
+    ``revenue`` is the exact sum of subtotals in cents (groups with no non-NULL subtotal are left
     out); ``quantity`` is the bigint sum of item quantities.  The month is the ISO month key of
     ``order_date``, NULL forming its own group.
     """

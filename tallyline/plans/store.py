@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tallyline.functions.dates import is_iso_date_on_or_after, month_key_iso, month_number_iso
-from tallyline.functions.numbers import exact_amount, parse_whole_text, round_half_up, unit_price
+from tallyline.functions.numbers import cents, money_from_cents, parse_whole_text, unit_price
 from tallyline.operators.aggregates import (
     collect_pairs,
     count_by,
@@ -48,7 +48,8 @@ _PAIRS = "order_items i JOIN shop_orders o ON i.order_item_order_id = o.order_id
 
 
 def _revenue_double(df: DataFrame) -> DataFrame:
-    return df.withColumn("revenue", F.col("revenue").cast("double"))
+    # Revenue is summed and ranked in exact cents; reports give it as money.
+    return df.withColumn("revenue", money_from_cents("revenue"))
 
 
 # --- customers without orders -------------------------------------------------------------
@@ -261,7 +262,7 @@ def top_customers_dense(items: DataFrame, orders: DataFrame, customers: DataFram
     return (
         named.orderBy(F.col("month").asc_nulls_first(), F.col("revenue").desc(), F.col("customer_id"))
         .select("month", "customer_id", "customer_fname", "customer_lname",
-                F.col("revenue").cast("double").alias("revenue"), "dense_rank")
+                money_from_cents("revenue").alias("revenue"), "dense_rank")
     )
 
 
@@ -286,7 +287,7 @@ def top_customers_rank(items: DataFrame, orders: DataFrame, customers: DataFrame
     revenue = measure_by_month_customer(items, orders, "revenue")
     named = attach_names(revenue, customers)
     kept = top_n_per_group(named, "month", "revenue", n, "rank", also=("dense_rank",))
-    return kept.select("month", "customer_id", F.col("revenue").cast("double").alias("revenue"),
+    return kept.select("month", "customer_id", money_from_cents("revenue").alias("revenue"),
                        "customer_fname", "customer_lname", "rank", "dense_rank")
 
 
@@ -310,12 +311,13 @@ def top_customer_days(items: DataFrame, orders: DataFrame, n: int = 5) -> DataFr
     read, so unknown customers stay.
     """
     per_order = orders_with_item_totals(items, orders, ["order_date", "order_customer_id"])
+    # Sums of whole cents are already rounded to cents, so rounding to two decimals keeps them.
     per_day = per_order.groupBy("order_date", F.col("order_customer_id").alias("customer_id")).agg(
-        round_half_up(F.sum("revenue"), 2).alias("revenue")
+        F.sum("revenue").alias("revenue")
     ).where(F.col("revenue").isNotNull())
     monthly = per_day.select(month_number_iso("order_date").alias("month"), "customer_id", "revenue")
     kept = top_n_per_group(monthly, "month", "revenue", n, "dense_rank")
-    return kept.select("month", "customer_id", F.col("revenue").cast("double").alias("revenue"), "dense_rank")
+    return kept.select("month", "customer_id", money_from_cents("revenue").alias("revenue"), "dense_rank")
 
 
 def top_customer_days_sql(n: int = 5) -> str:
@@ -349,7 +351,7 @@ def top_customers_in_month(items: DataFrame, orders: DataFrame, customers: DataF
     kept = top_n_per_group(revenue, "month", "revenue", n, "dense_rank")
     named = attach_names(kept, customers)
     return named.select("month", "customer_id", "customer_fname", "customer_lname",
-                        F.col("revenue").cast("double").alias("revenue"), "dense_rank")
+                        money_from_cents("revenue").alias("revenue"), "dense_rank")
 
 
 def top_customers_in_month_sql(month: str, n: int = 5) -> str:
@@ -414,6 +416,15 @@ def revenue_by_category_month(items: DataFrame, orders: DataFrame, products: Dat
                               categories: DataFrame) -> DataFrame:
     """Revenue per (month, category); items of a missing product or unknown category under NULL.
 
+    See :func:`_category_month_cents` for how items reach their category.
+    """
+    return _revenue_double(_category_month_cents(items, orders, products, categories))
+
+
+def _category_month_cents(items: DataFrame, orders: DataFrame, products: DataFrame,
+                          categories: DataFrame) -> DataFrame:
+    """Revenue in cents per (month, category_id, category_name).
+
     The category is the category row whose id equals the product's category text read as a
     whole number after trimming spaces (``'07'`` and ``' 7'`` mean 7).  Items are joined to their
     order's month directly (an order rarely repeats a product, so summing per order and product
@@ -422,7 +433,7 @@ def revenue_by_category_month(items: DataFrame, orders: DataFrame, products: Dat
     and product, however many items there are.
     """
     i = items.select(F.col("order_item_order_id"), F.col("order_item_product_id").alias("product_id"),
-                     exact_amount("order_item_subtotal").alias("revenue"))
+                     cents("order_item_subtotal").alias("revenue"))
     o = orders.select(F.col("order_id").alias("_oid"), month_key_iso("order_date").alias("month"))
     per_month_product = (
         i.join(o, i["order_item_order_id"] == o["_oid"], "inner")
@@ -436,7 +447,7 @@ def revenue_by_category_month(items: DataFrame, orders: DataFrame, products: Dat
         .join(cats, F.col("_cat") == cats["category_id"], "left")
     )
     out = with_cat.groupBy("month", "category_id", "category_name").agg(F.sum("revenue").alias("revenue"))
-    return _revenue_double(out.where(F.col("revenue").isNotNull()))
+    return out.where(F.col("revenue").isNotNull())
 
 
 REVENUE_BY_CATEGORY_MONTH_SQL = f"""
@@ -520,7 +531,7 @@ def revenue_by_department_month(items: DataFrame, orders: DataFrame, products: D
     Items whose product, category or department is missing (or whose category text is not a
     whole number) are kept under a NULL department.
     """
-    per_category = revenue_by_category_month(items, orders, products, categories)
+    per_category = _category_month_cents(items, orders, products, categories)
     cats = categories.select(F.col("category_id").alias("_cid"), "category_department_id")
     deps = departments.select("department_id", "department_name")
     joined = (
@@ -528,7 +539,7 @@ def revenue_by_department_month(items: DataFrame, orders: DataFrame, products: D
         .join(deps, F.col("category_department_id") == deps["department_id"], "left")
     )
     out = joined.groupBy("month", "department_id", "department_name").agg(
-        F.sum(exact_amount("revenue")).alias("revenue")
+        F.sum("revenue").alias("revenue")
     )
     return _revenue_double(out)
 
