@@ -180,3 +180,13 @@ def test_quoted_fields_match_plain_python_on_random_lines(spark):
     got = {r["i"]: list(r["f"]) for r in df.select("i", quoted_fields("v").alias("f")).collect()}
     for i, line in enumerate(lines):
         assert got[i] == _python_fields(line), line
+
+
+def test_cents_are_exact_and_convert_back(spark):
+    from tallyline.functions import cents, money_from_cents
+
+    values = [177.45, 0.1, 0.2, 0.3, -12.34, 500.0, None, 0.07, 99999999.99]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    rows = df.select(cents("v").alias("c"), money_from_cents(cents("v")).alias("back")).collect()
+    assert [r["c"] for r in rows] == [17745, 10, 20, 30, -1234, 50000, None, 7, 9999999999]
+    assert [r["back"] for r in rows] == values
