@@ -20,9 +20,9 @@ from tallyline.operators.ranking import top_k
 from tallyline.sources.incident_lines import (
     DATE_FIELD,
     DATE_HEADER,
-    drop_header_rows,
     LOCATION_FIELD,
     TYPE_FIELD,
+    drop_header_rows,
     incident_dates,
     incident_locations,
     split_where,
