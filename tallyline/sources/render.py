@@ -9,9 +9,11 @@ _NEEDS_QUOTES = '[,"\r\n]'
 
 
 def _plain_digits(c: Column) -> Column:
-    # Floating-point values as positional decimals (no exponent), trailing zeros removed.
+    # Floating-point values as positional decimals (no exponent), trailing zeros removed; values
+    # beyond that range, NaN and infinities keep Spark's own text.
     digits = c.try_cast("decimal(38,12)").cast("string")
-    return F.regexp_replace(F.regexp_replace(digits, r"0+$", ""), r"\.$", "")
+    plain = F.regexp_replace(F.regexp_replace(digits, r"0+$", ""), r"\.$", "")
+    return F.coalesce(plain, c.cast("string"))
 
 
 def _render_field(c: Column, type_name: str) -> Column:

@@ -129,3 +129,10 @@ def test_render_then_split_round_trip_on_random_text(spark):
     got = sorted((int(r["f"][0]), *r["f"][1:]) for r in parsed)
     want = sorted((i, a or "", b or "", c or "") for i, a, b, c in rows)
     assert got == want
+
+
+def test_render_numbers_as_plain_digits(spark):
+    df = spark.createDataFrame([(1, 12345678.5, 0.1), (2, 1e30, float("nan")), (3, None, -2.0)],
+                               "id bigint, a double, b double")
+    values = sorted(r["value"] for r in render_delimited(df).collect())
+    assert values == ["1,12345678.5,0.1", "2,1.0E30,NaN", "3,,-2"]
