@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.dates import month_key_iso
 from tallyline.functions.text import join_with_space, slice_text
 
-from tallyline.plans import sql_reports, store
+from tallyline.plans import rollups, sql_reports, store
 from tallyline.sources.render import render_delimited, write_lines
 from tallyline.sources.tables import read_table, scan_text_lines, shared_folder
 
@@ -159,7 +159,7 @@ def top_customers_in_month(spark: SparkSession, folder: str, month: str = REPORT
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Exact revenue and item count per month."""
     items, orders = _tables(spark, folder, "order_items", "shop_orders")
-    return store.monthly_revenue(items, orders)
+    return rollups.monthly_revenue(items, orders)
 
 
 def revenue_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,7 +167,7 @@ def revenue_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
     items, orders, products, categories = _tables(
         spark, folder, "order_items", "shop_orders", "products", "categories"
     )
-    return store.revenue_by_category_month(items, orders, products, categories)
+    return rollups.revenue_by_category_month(items, orders, products, categories)
 
 
 def revenue_by_department_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,37 +175,37 @@ def revenue_by_department_month(spark: SparkSession, folder: str) -> DataFrame:
     items, orders, products, categories, departments = _tables(
         spark, folder, "order_items", "shop_orders", "products", "categories", "departments"
     )
-    return store.revenue_by_department_month(items, orders, products, categories, departments)
+    return rollups.revenue_by_department_month(items, orders, products, categories, departments)
 
 
 def customer_first_order_month(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer on the orders, the first readable order month and the order count."""
     (orders,) = _tables(spark, folder, "shop_orders")
-    return store.customer_first_order_month(orders)
+    return rollups.customer_first_order_month(orders)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Customers active per (first-order month, month)."""
     (orders,) = _tables(spark, folder, "shop_orders")
-    return store.cohort_retention(orders)
+    return rollups.cohort_retention(orders)
 
 
 def order_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Order ids listed with more than one status."""
     (orders,) = _tables(spark, folder, "shop_orders")
-    return store.order_status_changes(orders)
+    return rollups.order_status_changes(orders)
 
 
 def repeated_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customer ids listed more than once."""
     (customers,) = _tables(spark, folder, "shop_customers")
-    return store.repeated_customers(customers)
+    return rollups.repeated_customers(customers)
 
 
 def normalized_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Orders per (month, status) with statuses trimmed and upper-cased."""
     (orders,) = _tables(spark, folder, "shop_orders")
-    return store.normalized_status_counts(orders)
+    return rollups.normalized_status_counts(orders)
 
 
 def order_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from table_compare import normalize, ordered
 from tallyline.jobs import export_jobs, incident_jobs, store_jobs, stream_jobs
-from tallyline.plans import incidents, store
+from tallyline.plans import incidents, rollups, store
 from tallyline.sources import retail_feeds as feeds
 
 N = store_jobs.TOP_N
@@ -47,8 +47,8 @@ CASES = {
     "top_customer_days": (store_jobs.top_customer_days, store.top_customer_days_sql(N)),
     "top_customers_in_month": (store_jobs.top_customers_in_month,
                                store.top_customers_in_month_sql(store_jobs.REPORT_MONTH, N)),
-    "monthly_revenue": (store_jobs.monthly_revenue, store.MONTHLY_REVENUE_SQL),
-    "revenue_by_category_month": (store_jobs.revenue_by_category_month, store.REVENUE_BY_CATEGORY_MONTH_SQL),
+    "monthly_revenue": (store_jobs.monthly_revenue, rollups.MONTHLY_REVENUE_SQL),
+    "revenue_by_category_month": (store_jobs.revenue_by_category_month, rollups.REVENUE_BY_CATEGORY_MONTH_SQL),
     "plain_field": (incident_jobs.plain_field, incidents.plain_field_sql(incident_jobs.PLAIN_POSITION)),
     "order_years": (store_jobs.order_years, store_jobs.ORDER_YEARS_SQL),
     "customer_full_names": (store_jobs.customer_full_names, store_jobs.CUSTOMER_FULL_NAMES_SQL),
@@ -75,13 +75,13 @@ CASES = {
                               incidents.top_types_at_location_sql(incident_jobs.LOCATION, incident_jobs.TOP_K)),
     "incident_arrival_lag": (incident_jobs.incident_arrival_lag, incidents.INCIDENT_ARRIVAL_LAG_SQL),
     "repeated_incident_reports": (incident_jobs.repeated_incident_reports, incidents.REPEATED_INCIDENT_REPORTS_SQL),
-    "revenue_by_department_month": (store_jobs.revenue_by_department_month, store.REVENUE_BY_DEPARTMENT_MONTH_SQL),
-    "customer_first_order_month": (store_jobs.customer_first_order_month, store.CUSTOMER_FIRST_ORDER_MONTH_SQL),
-    "normalized_status_counts": (store_jobs.normalized_status_counts, store.NORMALIZED_STATUS_COUNTS_SQL),
-    "cohort_retention": (store_jobs.cohort_retention, store.COHORT_RETENTION_SQL),
+    "revenue_by_department_month": (store_jobs.revenue_by_department_month, rollups.REVENUE_BY_DEPARTMENT_MONTH_SQL),
+    "customer_first_order_month": (store_jobs.customer_first_order_month, rollups.CUSTOMER_FIRST_ORDER_MONTH_SQL),
+    "normalized_status_counts": (store_jobs.normalized_status_counts, rollups.NORMALIZED_STATUS_COUNTS_SQL),
+    "cohort_retention": (store_jobs.cohort_retention, rollups.COHORT_RETENTION_SQL),
     "report_counts_by_type": (incident_jobs.report_counts_by_type, incidents.REPORT_COUNTS_BY_TYPE_SQL),
-    "order_status_changes": (store_jobs.order_status_changes, store.ORDER_STATUS_CHANGES_SQL),
-    "repeated_customers": (store_jobs.repeated_customers, store.REPEATED_CUSTOMERS_SQL),
+    "order_status_changes": (store_jobs.order_status_changes, rollups.ORDER_STATUS_CHANGES_SQL),
+    "repeated_customers": (store_jobs.repeated_customers, rollups.REPEATED_CUSTOMERS_SQL),
 }
 
 # Jobs whose row order is part of the result.
