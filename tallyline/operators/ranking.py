@@ -52,7 +52,8 @@ def value_ranks(df: DataFrame, partition: str, measure: str, kinds: tuple[str, .
        groups spread over several slices need one, at most ``2 * slices`` rows, which is small
        enough to broadcast by construction.
 
-    Step 3 runs a job when this function is called.
+    Step 3 runs a job when this function is called.  Its files stay in the checkpoint folder
+    unless the session enables ``spark.cleaner.referenceTracking.cleanCheckpoints``.
     """
     parts = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = F.col("_rk_value").desc_nulls_last()
