@@ -28,8 +28,11 @@ def load_retail_exports(spark: SparkSession, lines: DataFrame, out_dir: str) ->
     parsed twice.
     """
     parsed_dir = os.path.join(out_dir, "_parsed")
+    # Rebalancing by feed keeps each task to one feed folder -- without it every task writes a
+    # file into every feed's folder -- while adaptive execution splits a large feed into
+    # advisory-size partitions and merges small ones.
     parse_feed_lines(lines).select("feed", "file_name", "line_no", "value", "fields", "reason") \
-        .write.mode("overwrite").partitionBy("feed").parquet(parsed_dir)
+        .hint("rebalance", "feed").write.mode("overwrite").partitionBy("feed").parquet(parsed_dir)
     parsed = spark.read.parquet(parsed_dir)
     writes = [
         (typed_rows(parsed.where(F.col("feed") == feed), feed), os.path.join(out_dir, feed)) for feed in FEEDS
