@@ -45,13 +45,15 @@ def _keyed(lines: DataFrame, counts: str) -> DataFrame:
 def start_incident_counts(spark: SparkSession, source: str, sink: str, checkpoint: str,
                           counts: str = "month_type", max_files_per_trigger: int | None = None,
                           available_now: bool = False, processing_time: str | None = None,
-                          file_glob: str | None = None, schema=None) -> StreamingQuery:
+                          file_glob: str | None = None, schema=None,
+                          files_per_version: int = 1) -> StreamingQuery:
     """Start the running count ``counts`` (``month_type`` or ``location_type``) over ``source``.
 
     ``source`` is the folder incident files land in; ``file_glob`` restricts which file names
     are read.  ``checkpoint`` holds the stream's progress and state and must persist between
     runs (and be reachable by every executor).  With ``available_now`` the query processes what
     has arrived and stops; otherwise it runs on ``processing_time`` triggers until stopped.
+    Each version of the result table is written as ``files_per_version`` files.
     """
     if schema is None:
         probe = spark.read.option("pathGlobFilter", file_glob) if file_glob else spark.read
@@ -66,7 +68,11 @@ def start_incident_counts(spark: SparkSession, source: str, sink: str, checkpoin
     running = _keyed(lines, counts).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(sink, f"version={batch_id}"))
+        # The table holds one row per key, so a few files suffice; the shuffle keeps the
+        # stateful stage at its own parallelism (a coalesce would pull it into one task).
+        batch.repartition(files_per_version).write.mode("overwrite").parquet(
+            os.path.join(sink, f"version={batch_id}")
+        )
 
     writer = (
         running.writeStream.outputMode("complete")
