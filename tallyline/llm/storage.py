@@ -1,0 +1,11 @@
+"""Written intermediate tables, which cut lineage and survive the loss of an executor."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def stored(table: DataFrame, path: str) -> DataFrame:
+    """Write a table as Parquet to a new folder that all executors share, and read it from there."""
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
