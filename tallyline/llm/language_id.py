@@ -113,14 +113,15 @@ def learned(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, profile: int
     totals = sample.mapInArrow(run, "lang string, sequence long, n long").groupBy("lang", "sequence").agg(F.sum("n").alias("n"))
     ranked = totals.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "sequence")))
     kept = ranked.where(F.col("rank") <= profile).select("lang", "sequence").toPandas()
-    return LanguageFilter.of({name: rows["sequence"].to_numpy(np.int64) for name, rows in kept.groupby("lang", sort=True)})
+    profiles = {name: rows["sequence"].to_numpy(np.int64) for name, rows in kept.groupby("lang")}
+    return LanguageFilter.of({r["lang"]: profiles[r["lang"]] for r in counts if r["lang"] in profiles})
 
 
 def languages(docs: DataFrame, known: LanguageFilter) -> DataFrame:
     """Each text's language: doc_id, lang_pred and score, the share of its letter sequences found there.
 
     Texts that are NULL or hold no letter, and all texts if no language was learned, are ``und`` with
-    score 0.  Ties go to the first name.  Repeated rows are each answered.
+    score 0.  Ties go to the more frequent language.  Repeated rows are each answered.
     """
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
