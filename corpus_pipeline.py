@@ -14,7 +14,7 @@ from tallyline.llm.storage import stored
 from tallyline.sources.tables import read_table, shared_folder
 
 #: A text goes if no language holds this share of its letter sequences.
-LEAST_LANGUAGE_SCORE = 0.3
+LEAST_LANGUAGE_SCORE = 0.5
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
