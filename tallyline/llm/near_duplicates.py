@@ -7,7 +7,8 @@ share a bucket and are candidates; candidates are linked only if their full sets
 Equal sets are merged first.  In a bucket, one document after another leads: all others that are not
 yet in its component are compared with it, after which it can leave.  Buckets whose documents are all
 connected need no more work, so a bucket of very many near copies costs a few comparisons for each and
-never all pairs.  Once few unconnected pairs are left in all buckets, these are compared directly.
+never all pairs.  Once few unconnected pairs are left in all buckets, or after
+some leaders, the pairs that are still unconnected are compared directly, so no link is missed.
 """
 
 from __future__ import annotations
@@ -30,8 +31,10 @@ SIMILAR_PERCENT = 80
 PERMUTATIONS = 60
 #: Values in a band.  24 bands of 5 miss a pair of similarity 0.8 once in ten thousand times.
 BAND_VALUES = 5
-#: Pairs per distinct set that may be compared directly.
+#: Unconnected pairs per candidate that are few enough to compare directly.
 DIRECT_PAIRS = 2
+#: After so many leaders of each bucket, unconnected pairs are compared directly however many are left.
+LEADERS = 4
 
 
 @lru_cache(maxsize=1)
@@ -151,14 +154,14 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
         left = open_buckets.select(F.sum((F.col("n") ** 2 - F.col("tied")) / 2)).first()[0]
         if not left:
             break
-        direct = left <= allowed
+        direct = left <= allowed or turn == LEADERS
         if direct:
             here = rows.join(open_buckets.select("bucket"), "bucket")
             other = here.select("bucket", F.col("id").alias("a"), F.col("component").alias("led"))
             pairs = here.withColumnRenamed("id", "b").join(other, "bucket").where("a < b and component <> led")
         else:
             leads = open_buckets.select("bucket", F.col("lead.id").alias("a"), F.col("lead.turn").alias("led"))
-            led = rows.where("id = id").join(leads, "bucket")
+            led = rows.join(leads, "bucket")
             of_lead = rows.select("bucket", F.col("id").alias("a"), F.col("component").alias("lead_component"))
             pairs = led.withColumnRenamed("id", "b").where("a <> b").join(leads.select("bucket", "a").join(of_lead, ["bucket", "a"]), ["bucket", "a"]).where("component <> lead_component")
         found = stored(similar(pairs.select("a", "b").distinct(), full, percent), f"{folder}/{turn}-links")
