@@ -22,7 +22,7 @@ TREES = 24
 BITS = 24
 #: Candidates of a query, as a share of the vectors.  Random directions hardly tell near from far, so
 #: data without clusters needs a large share for a good recall.
-CANDIDATE_SHARE = 0.5
+CANDIDATE_SHARE = 0.6
 BLOCK_VECTORS = 16_384
 BLOCK_QUERIES = 4_096
 
