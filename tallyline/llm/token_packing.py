@@ -45,15 +45,33 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.special = tuple(t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values())
 
+    def _encoded(self, texts: list[bytes]) -> list:
+        return self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+
+    def _of_letters(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of words of letters only: encoded joined together, and cut where a token ends a word."""
+        found = self._encoded([b" ".join(words[k : k + 500]) for k in range(0, len(words), 500)])
+        ids = np.array([i for tokens in found for i in tokens.ids], "<u4")
+        ends = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist()
+        if len(ends) != len(words):
+            return {}
+        data = ids.tobytes()
+        return {w: data[a:b] for w, a, b in zip(words, [0, *ends], ends, strict=False)}
+
     def learn(self, words: list[bytes]) -> None:
         """Add the ids of new words, in one call to the tokenizer."""
         stems = {w[:-1] if w[-1:] in b",.;:!?" and w[:-1].isalpha() else w for w in words}
         stems |= {w[-1:] for w in words if w[-1:] in b",.;:!?"}
         stems = [w for w in stems if w not in self]
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in stems], add_special_tokens=False)
-        for word, tokens in zip(stems, found, strict=True):
+        letters = [w for w in stems if w.decode().isalpha()]
+        self.update(self._of_letters(letters))
+        stems = [w for w in stems if w not in self]
+        for word, tokens in zip(stems, self._encoded(stems), strict=True):
             self[word] = np.array(tokens.ids, "<u4").tobytes()
         for word in words:
             if word not in self:
