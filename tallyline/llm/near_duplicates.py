@@ -4,11 +4,10 @@ A document is the set of its word shingles.  Each permutation is evaluated once
 two signature values, its minimum and its maximum.  Documents that agree on a whole band of values
 share a bucket and are candidates; candidates are linked only if their full sets are similar enough.
 
-Equal sets are merged first.  In a bucket, one document after another leads: all others that are not
-yet in its component are compared with it, after which it can leave.  Buckets whose documents are all
-connected need no more work, so a bucket of very many near copies costs a few comparisons for each and
-never all pairs.  Once few unconnected pairs are left in all buckets, or after
-some leaders, the pairs that are still unconnected are compared directly, so no link is missed.
+Equal sets are merged first.  In every bucket, all documents are then compared with the few that have
+most in common with others, which connects a bucket of very many near copies at a few comparisons for
+each.  Only pairs that are still in different components after that are compared directly, so no link
+that could join two components is missed.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.llm.components import connected
@@ -31,9 +30,7 @@ SIMILAR_PERCENT = 80
 PERMUTATIONS = 60
 #: Values in a band.  24 bands of 5 miss a pair of similarity 0.8 once in ten thousand times.
 BAND_VALUES = 5
-#: Unconnected pairs per candidate that are few enough to compare directly.
-DIRECT_PAIRS = 2
-#: After so many leaders of each bucket, unconnected pairs are compared directly however many are left.
+#: Documents of each bucket with which all others in it are compared first.
 LEADERS = 4
 
 
@@ -139,45 +136,31 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     sets = members.where("doc_id = id and n_shingles > 0")
 
     rows = sets.select("id", F.explode("bands").alias("bucket")).distinct()
-    shared = stored(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), f"{folder}/buckets")
-    rows = stored(rows.join(shared, "bucket").select("bucket", "id", F.xxhash64("id").alias("turn"), F.col("id").alias("component")), f"{folder}/rows")
-    candidates = rows.select(F.col("id").alias("doc_id")).distinct()
-    texts = docs.join(candidates, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    shared = stored(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), f"{folder}/buckets")
+    rows = stored(rows.join(shared, "bucket"), f"{folder}/rows")
+    # Documents near the middle of a family meet most others, so they share the fullest buckets.
+    meets = stored(rows.groupBy("id").agg(F.sum("n").alias("met")), f"{folder}/candidates")
+    texts = docs.join(meets.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     full = stored(shingle_sets(texts, width), f"{folder}/sets")
-    allowed = DIRECT_PAIRS * full.count() + 10_000
-
-    links, groups, turn = None, None, 0
-    while True:
-        split = rows.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min(F.struct("turn", "id")).alias("lead"))
-        open_buckets = split.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") ** 2).alias("tied"), F.min("lead").alias("lead"), F.count("*").alias("parts"))
-        open_buckets = stored(open_buckets.where("parts > 1"), f"{folder}/{turn}-open")
-        left = open_buckets.select(F.sum((F.col("n") ** 2 - F.col("tied")) / 2)).first()[0]
-        if not left:
-            break
-        direct = left <= allowed or turn == LEADERS
-        if direct:
-            here = rows.join(open_buckets.select("bucket"), "bucket")
-            other = here.select("bucket", F.col("id").alias("a"), F.col("component").alias("led"))
-            pairs = here.withColumnRenamed("id", "b").join(other, "bucket").where("a < b and component <> led")
-        else:
-            leads = open_buckets.select("bucket", F.col("lead.id").alias("a"), F.col("lead.turn").alias("led"))
-            led = rows.join(leads, "bucket")
-            of_lead = rows.select("bucket", F.col("id").alias("a"), F.col("component").alias("lead_component"))
-            pairs = led.withColumnRenamed("id", "b").where("a <> b").join(leads.select("bucket", "a").join(of_lead, ["bucket", "a"]), ["bucket", "a"]).where("component <> lead_component")
-        found = stored(similar(pairs.select("a", "b").distinct(), full, percent), f"{folder}/{turn}-links")
-        links = found if links is None else links.union(found)
-        groups = stored(connected(links, f"{folder}/{turn}-components"), f"{folder}/{turn}-groups")
-        if direct:
-            break
-        grouped = groups.select("id", F.col("component").alias("now"))
-        rows = rows.join(leads.select("bucket", "led"), "bucket").where("turn > led").drop("led")
-        rows = rows.join(grouped, "id", "left").select("bucket", "id", "turn", F.coalesce("now", "id").alias("component"))
-        rows, turn = stored(rows, f"{folder}/{turn}-rows"), turn + 1
+
+    in_bucket = Window.partitionBy("bucket").orderBy(F.desc("met"), "id")
+    leads = rows.join(meets, "id").withColumn("place", F.row_number().over(in_bucket)).where(F.col("place") <= LEADERS)
+    leads = stored(leads.select("bucket", F.col("id").alias("a")), f"{folder}/leads")
+    pairs = rows.withColumnRenamed("id", "b").join(leads, "bucket").where("a <> b")
+    links = stored(similar(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), full, percent), f"{folder}/links")
+    groups = stored(connected(links, f"{folder}/components"), f"{folder}/groups")
+
+    grouped = rows.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+    grouped = stored(grouped, f"{folder}/grouped")
+    parted = grouped.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    parted = stored(parted.where(F.col("n") > LEADERS + 1).where("low < high").select("bucket"), f"{folder}/parted")
+    here = grouped.join(parted, "bucket")
+    other = here.select("bucket", F.col("id").alias("a"), F.col("component").alias("other"))
+    pairs = here.withColumnRenamed("id", "b").join(other, "bucket").where("a < b and component <> other")
+    rest = stored(similar(pairs.select("a", "b").distinct(), full, percent), f"{folder}/rest")
+    if not rest.isEmpty():
+        groups = stored(connected(links.union(rest), f"{folder}/all-components"), f"{folder}/all-groups")
 
     members = members.select("doc_id", "n_shingles", "id")
-    if groups is not None:
-        members = members.join(groups, "id", "left")
-    else:
-        members = members.withColumn("component", F.col("id"))
     component = F.coalesce("component", "id")
-    return members.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+    return members.join(groups, "id", "left").select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
