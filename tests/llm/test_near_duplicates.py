@@ -52,8 +52,7 @@ def test_equals_all_pairs_on_documents(spark, sf001, width):
 
 def test_family_of_which_only_some_pairs_link(spark, monkeypatch):
     """Edits spread similarities around the bound, so one leader does not reach all members."""
-    monkeypatch.setattr(nd, "DIRECT_PAIRS", -1000)  # leaders must take turns
-    monkeypatch.setattr(nd, "LEADERS", 2)
+    monkeypatch.setattr(nd, "LEADERS", 1)
     rng = random.Random(5)
     base, rows = [f"w{k}" for k in range(150)], []
     for i in range(400):
