@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHOLE = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_WHOLE = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Money carried as decimal(18, 2): exact for amounts with at most two decimals.
 MONEY_PRECISION = 18
 MONEY_SCALE = 2
+# Whole cents are carried as decimal(28, 0), whose sums have ten more digits.
+CENTS_PRECISION = 28
 
 
 def _col(c: Column | str) -> Column:
@@ -47,13 +49,13 @@ def exact_amount(amount: Column | str, scale: int = MONEY_SCALE) -> Column:
 
 
 def cents(amount: Column | str, scale: int = MONEY_SCALE) -> Column:
-    """A money value as an exact whole number of hundredths (``bigint``), NULL stays NULL.
+    """A money value as an exact whole number of hundredths, NULL stays NULL.
 
-    The value is first taken at two decimals exactly as :func:`exact_amount` does.  Sums and
-    comparisons of whole numbers run on plain longs, while sums of ``decimal(18,2)`` widen to a
-    ``decimal(28,2)`` buffer held as an arbitrary-precision object; the result is the same.
+    The value is first taken at two decimals.  Amounts of up to 24 digits before the point fit, far
+    more than whole cents in a ``bigint`` could hold, so one huge amount does not fail a report.
     """
-    return (exact_amount(amount, scale) * (10 ** scale)).cast("bigint")
+    exact = _col(amount).cast(f"decimal({CENTS_PRECISION},{scale})")
+    return (exact * (10 ** scale)).cast(f"decimal({CENTS_PRECISION},0)")
 
 
 def money_from_cents(value: Column | str, scale: int = MONEY_SCALE) -> Column:

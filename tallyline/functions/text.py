@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 # One field per match, each introduced by the comma in front of it (a comma is prepended to the
 # line).  A field opening with a double quote runs to its closing quote -- a doubled quote inside
 # does not close it -- or to the end of the line when it is never closed; any other field runs to
-# the next comma.
-_QUOTED_FIELD = r',("(?:[^"]|"")*"?|[^,]*)'
+# the next comma.  The repeats are possessive: one that may step back costs stack for every character.
+_QUOTED_FIELD = r',("(?:[^"]|"")*+"?|[^,]*)'
 # The inside of a quoted field: drop the opening quote and, if present, the closing one.
-_QUOTED_INNER = r'^"((?:[^"]|"")*)"?$'
+_QUOTED_INNER = r'^"((?:[^"]|"")*+)"?$'
 
 
 def _col(c: Column | str) -> Column:
