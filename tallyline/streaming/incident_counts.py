@@ -12,7 +12,7 @@ Each micro-batch emits the complete current table, which ``foreachBatch`` writes
 same version with the same rows.  Together with the checkpoint (offsets and state), every line
 counts exactly once across stops and restarts.  :func:`current_counts` reads only the newest
 committed version, so reading stays as cheap as the table is small, however long the stream
-has run; older versions can be removed by a retention policy.
+has run.  A running stream removes the versions that it wrote itself, except for the newest few.
 """
 
 from __future__ import annotations
@@ -26,6 +26,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyline.functions.dates import month_key_us
 from tallyline.sources.incident_lines import incident_dates, incident_locations
 
+# By default Spark's file source skips new files that are a week older than the newest one seen.
+MAX_FILE_AGE = "36500d"
+
+# Versions of the result table that a running stream keeps, so that readers of an older one can finish.
+KEPT_VERSIONS = 10
+
 # Grouping keys of each running count.
 COUNT_KEYS = {
     "month_type": ("month", "type"),
@@ -42,6 +48,21 @@ def _keyed(lines: DataFrame, counts: str) -> DataFrame:
     raise ValueError(f"unknown count {counts!r}; expected one of {sorted(COUNT_KEYS)}")
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _folder_exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _file_system(spark, path)
+    return fs.exists(hadoop_path)
+
+
+def _delete_folder(spark: SparkSession, path: str) -> None:
+    fs, hadoop_path = _file_system(spark, path)
+    fs.delete(hadoop_path, True)
+
+
 def start_incident_counts(spark: SparkSession, source: str, sink: str, checkpoint: str,
                           counts: str = "month_type", max_files_per_trigger: int | None = None,
                           available_now: bool = False, processing_time: str | None = None,
@@ -58,7 +79,7 @@ def start_incident_counts(spark: SparkSession, source: str, sink: str, checkpoin
     if schema is None:
         probe = spark.read.option("pathGlobFilter", file_glob) if file_glob else spark.read
         schema = probe.parquet(source).schema
-    reader = spark.readStream.schema(schema).format("parquet")
+    reader = spark.readStream.schema(schema).format("parquet").option("maxFileAge", MAX_FILE_AGE)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -67,12 +88,18 @@ def start_incident_counts(spark: SparkSession, source: str, sink: str, checkpoin
     keys = COUNT_KEYS[counts]
     running = _keyed(lines, counts).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
+    own_versions: list[str] = []
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # The table holds one row per key, so a few files suffice; the shuffle keeps the
         # stateful stage at its own parallelism (a coalesce would pull it into one task).
-        batch.repartition(files_per_version).write.mode("overwrite").parquet(
-            os.path.join(sink, f"version={batch_id}")
-        )
+        path = os.path.join(sink, f"version={batch_id}")
+        fresh = not _folder_exists(spark, path)
+        batch.repartition(files_per_version).write.mode("overwrite").parquet(path)
+        if fresh:
+            own_versions.append(path)
+        while len(own_versions) > KEPT_VERSIONS:
+            _delete_folder(spark, own_versions.pop(0))
 
     writer = (
         running.writeStream.outputMode("complete")

@@ -9,7 +9,7 @@ import tempfile
 from table_compare import normalize
 from tallyline.plans.incidents import monthly_counts_by_type
 from tallyline.sources.incident_lines import incident_locations
-from tallyline.streaming import current_counts, run_incident_counts
+from tallyline.streaming import current_counts, incident_counts, run_incident_counts
 
 SCHEMA = "file_name string, line_no bigint, arrived_at timestamp, value string"
 HEADER = "report_id,case_ref,Date,address,code,Primary Type,detail,Location"
@@ -114,3 +114,28 @@ def test_counts_before_any_batch_are_empty(spark):
     sink = os.path.join(tempfile.mkdtemp(prefix="stream-"), "sink")
     empty = current_counts(spark, sink, "location_type")
     assert empty.columns == ["location", "type", "n"] and empty.count() == 0
+
+
+def test_file_with_an_old_modification_time_is_counted(spark, tmp_path):
+    landing, sink, progress = str(tmp_path / "landing"), str(tmp_path / "sink"), str(tmp_path / "progress")
+    os.makedirs(landing)
+    _land(spark, landing, FILES[0], "a")
+    run_incident_counts(spark, landing, sink, progress, file_glob="*.parquet")
+    _land(spark, landing, FILES[1], "b")
+    path = os.path.join(landing, "b.parquet")
+    ten_days_ago = os.path.getmtime(path) - 10 * 86_400
+    os.utime(path, (ten_days_ago, ten_days_ago))
+    run_incident_counts(spark, landing, sink, progress, file_glob="*.parquet")
+    got = {(r["month"], r["type"]): r["n"] for r in current_counts(spark, sink).collect()}
+    assert got == {("202101", "THEFT"): 2, ("202101", "ARSON"): 1, ("202006", "THEFT"): 1}
+
+
+def test_only_the_newest_versions_are_kept(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incident_counts, "KEPT_VERSIONS", 2)
+    landing, sink = str(tmp_path / "landing"), str(tmp_path / "sink")
+    os.makedirs(landing)
+    for name in "abcde":
+        _land(spark, landing, FILES[0], name)
+    run_incident_counts(spark, landing, sink, str(tmp_path / "progress"), max_files_per_trigger=1, file_glob="*.parquet")
+    assert len([f for f in os.listdir(sink) if f.startswith("version=")]) == 2
+    assert {r["type"]: r["n"] for r in current_counts(spark, sink).collect()} == {"THEFT": 10}
