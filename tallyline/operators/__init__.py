@@ -9,6 +9,7 @@ from tallyline.operators.aggregates import (
     nth_distinct_cutoff,
 )
 from tallyline.operators.joins import (
+    anti_join,
     anti_join_distinct,
     attach_names,
     left_outer_join,
@@ -17,6 +18,7 @@ from tallyline.operators.joins import (
 from tallyline.operators.ranking import rank_within, top_k, top_n_per_group
 
 __all__ = [
+    "anti_join",
     "anti_join_distinct",
     "attach_names",
     "collect_pairs",

@@ -1,7 +1,9 @@
 """Equi-joins written so that a hot key does not land a third of the data in one task.
 
-* Anti joins first reduce the right side to its distinct keys (a map-side partial aggregate), so
-  a key repeated millions of times on the right is one row before the shuffle.
+* An anti join whose right side may repeat a key very often first reduces that side to its distinct
+  keys (a map-side partial aggregate), so such a key is one row before the shuffle.
+* An anti join whose left side may repeat a key leaves the right side as it is: an aggregate between
+  shuffle and join would keep adaptive execution from splitting the left side's hot partition.
 * The left outer join is an inner join (whose skewed partitions adaptive execution can split on
   either side) plus the anti join for left rows without a match.
 
@@ -24,6 +26,12 @@ def anti_join_distinct(left: DataFrame, right: DataFrame, left_key: str, right_k
     return left.join(keys, left[left_key] == keys["_anti_key"], "left_anti")
 
 
+def anti_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """The rows of :func:`anti_join_distinct`, planned for a hot key on the left side."""
+    keys = right.select(F.col(right_key).alias("_anti_key"))
+    return left.join(keys, left[left_key] == keys["_anti_key"], "left_anti")
+
+
 def left_outer_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                     right_cols: list[str]) -> DataFrame:
     """Every left row with each matching right row, or once with NULL ``right_cols`` if none.

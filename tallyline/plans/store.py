@@ -27,6 +27,7 @@ from tallyline.operators.aggregates import (
     orders_with_item_totals,
 )
 from tallyline.operators.joins import (
+    anti_join,
     anti_join_distinct,
     attach_names,
     left_outer_join,
@@ -99,7 +100,7 @@ WHERE NOT EXISTS (SELECT 1 FROM order_items i WHERE i.order_item_order_id = o.or
 
 def orphan_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Item rows whose order id matches no order; repeats kept, all item columns unchanged."""
-    return anti_join_distinct(items, orders, "order_item_order_id", "order_id").select(*ITEM_COLUMNS)
+    return anti_join(items, orders, "order_item_order_id", "order_id").select(*ITEM_COLUMNS)
 
 
 ORPHAN_ORDER_ITEMS_SQL = """
@@ -110,7 +111,7 @@ WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = i.order_item_or
 
 def orders_of_unknown_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Order rows naming a customer id absent from the customer table (a NULL id matches nothing)."""
-    return anti_join_distinct(orders, customers, "order_customer_id", "customer_id").select(*ORDER_COLUMNS)
+    return anti_join(orders, customers, "order_customer_id", "customer_id").select(*ORDER_COLUMNS)
 
 
 ORDERS_OF_UNKNOWN_CUSTOMERS_SQL = """

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from table_compare import normalize
-from tallyline.operators import anti_join_distinct, left_outer_join
+from tallyline.operators import anti_join, anti_join_distinct, left_outer_join
 
 
 def _tables(spark):
@@ -24,3 +24,22 @@ def test_anti_join_keeps_repeats_and_null_keys(spark):
     left, right = _tables(spark)
     got = anti_join_distinct(left, right, "k", "k")
     assert normalize(got.collect()) == normalize([(None, "n"), (4, "d")])
+
+
+def test_anti_join_splits_a_hot_left_key(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        left = spark.range(0, 200_000, 1, 8).selectExpr("id", "case when id % 3 = 0 then id else 7 end as key", "uuid() as text")
+        rows = anti_join(left, spark.range(100, 1000).withColumnRenamed("id", "known"), "key", "known")
+        rows.collect()
+        assert "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.count() == 200_000 - 300
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
