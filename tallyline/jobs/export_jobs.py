@@ -18,34 +18,46 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "retail_lines")
 
 
-def ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
+def _ingest(spark: SparkSession, folder: str, feed: str, quarantine_dir: str | None) -> DataFrame:
+    """Typed rows of a feed; its malformed lines are stored in ``quarantine_dir`` with their reason.
+
+    The folder must not exist yet; without one, a fresh folder is made under the session's checkpoint
+    folder.
+    """
+    lines = _lines(spark, folder)
+    malformed = quarantine_lines(lines.where(F.col("feed") == feed))
+    malformed.write.parquet(quarantine_dir or shared_folder(spark, f"malformed-{feed}"))
+    return ingest_feed(lines, feed)
+
+
+def ingest_orders(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
     """Typed order rows from the orders feed."""
-    return ingest_feed(_lines(spark, folder), "orders")
+    return _ingest(spark, folder, "orders", quarantine_dir)
 
 
-def ingest_customers(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_customers(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
     """Typed customer rows from the customers feed."""
-    return ingest_feed(_lines(spark, folder), "customers")
+    return _ingest(spark, folder, "customers", quarantine_dir)
 
 
-def ingest_order_items(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_order_items(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
     """Typed line items from the order_items feed."""
-    return ingest_feed(_lines(spark, folder), "order_items")
+    return _ingest(spark, folder, "order_items", quarantine_dir)
 
 
-def ingest_products(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_products(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
     """Typed products from the products feed."""
-    return ingest_feed(_lines(spark, folder), "products")
+    return _ingest(spark, folder, "products", quarantine_dir)
 
 
-def ingest_categories(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_categories(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
     """Typed categories from the categories feed."""
-    return ingest_feed(_lines(spark, folder), "categories")
+    return _ingest(spark, folder, "categories", quarantine_dir)
 
 
-def ingest_departments(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_departments(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
     """Typed departments from the departments feed."""
-    return ingest_feed(_lines(spark, folder), "departments")
+    return _ingest(spark, folder, "departments", quarantine_dir)
 
 
 def malformed_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.plans import incidents
-from tallyline.sources.incident_lines import drop_header_rows, incident_dates, incident_locations
-from tallyline.sources.tables import read_table
+from tallyline.sources.incident_lines import (
+    DATE_FIELD,
+    DATE_HEADER,
+    LOCATION_FIELD,
+    TYPE_FIELD,
+    TYPE_HEADER,
+    drop_header_rows,
+    incident_dates,
+    incident_locations,
+    short_incident_lines,
+)
+from tallyline.sources.tables import read_table, shared_folder
 
 LOCATION = "RESIDENCE"
 TOP_K = 3
@@ -35,14 +45,24 @@ def type_counts_sorted(spark: SparkSession, folder: str) -> DataFrame:
     return incidents.type_counts_sorted(_lines(spark, folder))
 
 
-def dates_and_types(spark: SparkSession, folder: str) -> DataFrame:
-    """Date and primary type of each incident line, headers dropped."""
-    return incident_dates(_lines(spark, folder))
+def dates_and_types(spark: SparkSession, folder: str, short_dir: str | None = None) -> DataFrame:
+    """Date and primary type of each incident line, headers dropped.
 
+    Lines too short to hold both are stored in ``short_dir``, which must not exist yet (by default a
+    fresh folder under the session's checkpoint folder).
+    """
+    lines = _lines(spark, folder)
+    short = short_incident_lines(lines, TYPE_FIELD + 1, DATE_FIELD, DATE_HEADER)
+    short.write.parquet(short_dir or shared_folder(spark, "short-incident-lines"))
+    return incident_dates(lines)
 
-def types_and_locations(spark: SparkSession, folder: str) -> DataFrame:
-    """Primary type and location of each incident line, headers dropped."""
-    return incident_locations(_lines(spark, folder))
+
+def types_and_locations(spark: SparkSession, folder: str, short_dir: str | None = None) -> DataFrame:
+    """Primary type and location of each incident line, headers dropped; see :func:`dates_and_types`."""
+    lines = _lines(spark, folder)
+    short = short_incident_lines(lines, LOCATION_FIELD + 1, TYPE_FIELD, TYPE_HEADER)
+    short.write.parquet(short_dir or shared_folder(spark, "short-incident-lines"))
+    return incident_locations(lines)
 
 
 def headerless_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyline.functions.text import join_with_space, slice_text
 
 from tallyline.plans import rollups, sql_reports, store
 from tallyline.sources.render import render_delimited, write_lines
-from tallyline.sources.tables import read_table, scan_text_lines, shared_folder
+from tallyline.sources.tables import read_table, shared_folder
 
 TOP_N = 5
 INACTIVE_SINCE = "2023-01-01"
@@ -333,12 +333,14 @@ def top_customer_days_sql(spark: SparkSession, folder: str, n: int = TOP_N) -> D
 def rendered_orders(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Order rows rendered as comma-separated lines and stored as text files.
 
-    The lines are written to ``out_dir`` (a fresh folder under the session's checkpoint folder
-    when not given) and read back from there.
+    Returns one line per order and writes the same lines to ``out_dir`` (a fresh folder under the
+    session's checkpoint folder when not given).  Text files read back have a row more wherever a
+    quoted field holds a line break, so the result is not read from them.
     """
     (orders,) = _tables(spark, folder, "shop_orders")
     target = out_dir or shared_folder(spark, "rendered-orders")
-    write_lines(render_delimited(orders, store.ORDER_COLUMNS), target)
-    return scan_text_lines(spark, target)
+    lines = render_delimited(orders, store.ORDER_COLUMNS)
+    write_lines(lines, target)
+    return lines
 
 

@@ -8,7 +8,6 @@ never to a machine-local temporary directory.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +53,7 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder (set to a private temporary one on a local master)."""
+    """The session's shared checkpoint folder."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if root:
@@ -63,13 +62,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         sc.setCheckpointDir(root)
         return sc.getCheckpointDir() or root
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
-        )
-    # Single-machine sessions (tests, notebooks) get a private folder of their own.
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tallyline-checkpoints-"))
-    return sc.getCheckpointDir()
+    raise RuntimeError("spark.checkpoint.dir is not set: point it at a folder every executor can reach")
 
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:

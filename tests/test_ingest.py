@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from tallyline.jobs import export_jobs, incident_jobs, store_jobs
 from tallyline.plans.exports import load_retail_exports
 from tallyline.sources import ingest_feed, quarantine_lines, render_delimited, write_lines
 from tallyline.sources.retail_feeds import FEEDS
@@ -107,7 +109,64 @@ def test_render_round_trip(spark):
         (1, "2020-01-03 10:00:00", 5, "COMPLETE"), (2, "", 6, 'say "hi", ok'), (4, "", 7, "")]
     folder = os.path.join(tempfile.mkdtemp(prefix="render-"), "lines")
     write_lines(rendered, folder)
-    assert spark.read.text(folder).count() >= 4
+    assert spark.read.text(folder).count() == 5  # the quoted line break spans two text lines
+
+
+def test_rendered_orders_gives_one_row_per_order(spark, tmp_path):
+    rows = [(1, "2020-01-03 10:00:00", 5, "line\nbreak"), (2, "2020-01-04 10:00:00", 6, "COMPLETE")]
+    schema = "order_id bigint, order_date string, order_customer_id bigint, order_status string"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "shop_orders.parquet"))
+    lines = store_jobs.rendered_orders(spark, str(tmp_path), str(tmp_path / "lines")).collect()
+    assert sorted(r["value"] for r in lines) == ['1,2020-01-03 10:00:00,5,"line\nbreak"', "2,2020-01-04 10:00:00,6,COMPLETE"]
+    assert spark.read.text(str(tmp_path / "lines")).count() == 3
+
+
+def _deliver(spark, folder, lines):
+    rows = [(feed, "f.csv", k, value) for k, (feed, value) in enumerate(lines, 1)]
+    spark.createDataFrame(rows, "feed string, file_name string, line_no bigint, value string").write.parquet(str(folder / "retail_lines.parquet"))
+
+
+def test_long_quoted_description(spark, tmp_path):
+    text = 'many, ""quoted"" words ' * 5000
+    _deliver(spark, tmp_path, [("products", f'1,7,name,"{text}",2.5,image')])
+    (row,) = export_jobs.ingest_products(spark, str(tmp_path)).collect()
+    assert row["product_description"] == text.replace('""', '"') and len(text) > 100_000
+
+
+@pytest.mark.parametrize("feed, good, bad", [
+    ("orders", "1,2020-01-01,5,COMPLETE", "x,2020-01-01,5,COMPLETE"),
+    ("customers", "1,a,b,c,d,e,f,g,01234", "1.0,a,b,c,d,e,f,g,01234"),
+    ("order_items", "1,2,3,4,5.5,6.5", "1,2,3,12\r,5.5,6.5"),
+    ("products", "1,7,n,d,2.5,i", "1,7,n,d,free,i"),
+    ("categories", "1,2,n", "1,,n"),
+    ("departments", "1,n", "1a,n"),
+])
+def test_ingest_stores_malformed_lines(spark, tmp_path, feed, good, bad):
+    other = "orders" if feed != "orders" else "departments"
+    _deliver(spark, tmp_path, [(feed, good), (feed, bad), (feed, "1"), (other, "zzz")])
+    job = getattr(export_jobs, f"ingest_{feed}")
+    assert job(spark, str(tmp_path), str(tmp_path / "bad")).count() == 1
+    stored = spark.read.parquet(str(tmp_path / "bad")).orderBy("line_no").collect()
+    assert [tuple(r) for r in stored] == [(feed, "f.csv", 2, bad, "bad_number"), (feed, "f.csv", 3, "1", "too_few_fields")]
+
+
+def test_incident_jobs_store_short_lines(spark, tmp_path):
+    header = "report_id,case_ref,Date,address,code,Primary Type,detail,Location"
+    values = [header, "1,c,01/02/2020 10:00:00 AM,a,b,THEFT,d,STREET", "2,c,01/02/2020 10:00:00 AM,a,b,THEFT", "", "3,c"]
+    rows = [("i.csv", k, v) for k, v in enumerate(values, 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, value string")
+    lines.selectExpr("file_name", "line_no", "timestamp_ntz'2020-01-03' as arrived_at", "value").write.parquet(str(tmp_path / "incident_lines.parquet"))
+    for job, kept, short in ((incident_jobs.dates_and_types, 2, [4, 5]), (incident_jobs.types_and_locations, 1, [3, 4, 5])):
+        out = str(tmp_path / job.__name__)
+        assert job(spark, str(tmp_path), out).count() == kept
+        stored = spark.read.parquet(out).orderBy("line_no").collect()
+        assert [tuple(r) for r in stored] == [("i.csv", k, values[k - 1]) for k in short]
+
+
+def test_huge_amount_stays_in_the_report(spark, tmp_path):
+    _deliver(spark, tmp_path, [("customers", "5,Ann,Lee,c,d,e,f,g,0"), ("orders", "1,2020-01-01,5,COMPLETE"), ("order_items", "1,1,3,1,1e17,6.5")])
+    rows = export_jobs.top_customers_dense(spark, str(tmp_path)).collect()
+    assert [r["revenue"] for r in rows] == [1e17]
 
 
 def test_render_then_split_round_trip_on_random_text(spark):
