@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 SPACES = b"\t\n\x0b\x0c\r "
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -54,6 +54,8 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[Slice]:
         hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + size, "right")) - 1)
         yield Slice(lo, hi, data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo])
         lo = hi
+    # Arrow keeps the memory of earlier batches for itself otherwise.
+    pa.default_memory_pool().release_unused()
 
 
 def byte_class(members: bytes | range) -> np.ndarray:
@@ -119,7 +121,7 @@ def words(part: Slice, inside: np.ndarray = NOT_SPACE) -> Words:
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     first = np.searchsorted(start, part.offsets)
     row = np.repeat(np.arange(rows), np.diff(first))
-    up, down = _powers(1 << max(21, int(n).bit_length()))
+    up, down = _powers(1 << max(20, int(n).bit_length()))
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_byte_values()[data] * up[:n], out=sums[1:])
     return Words(start, end, row, first, mixed((sums[end] - sums[start]) * down[start]))

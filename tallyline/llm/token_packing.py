@@ -29,7 +29,7 @@ END_TOKEN = 1
 GROUP_PIECES = 50_000
 #: Fuller sequences that the search tries to improve with one emptier sequence before it gives up.
 TRIED_TARGETS = 200
-CACHED_WORDS = 1_200_000
+CACHED_WORDS = 350_000
 _PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
 
@@ -108,6 +108,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_token: int = END_TOKE
         known = word_ids(tokenizer_file)
         end = np.array([end_token], "<u4").tobytes()
         for batch in batches:
+            pa.default_memory_pool().release_unused()
             texts = pc.fill_null(batch.column(1), "").cast(pa.binary())
             for lo in range(0, len(texts), 500):
                 rows = []
