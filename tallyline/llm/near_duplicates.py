@@ -8,16 +8,22 @@ Equal sets are merged first.  In every bucket, all documents are then compared w
 most in common with others, which connects a bucket of very many near copies at a few comparisons for
 each.  Only pairs that are still in different components after that are compared directly, so no link
 that could join two components is missed.
+
+Before any two full sets are brought together, the joins compare their parity sketches: bit k tells
+whether a set has an odd number of members whose hash falls in part k.  Every bit in which two sketches
+differ stands for at least one member that only one of the sets has, so the number of such bits rules
+out dissimilar pairs without ever losing a similar one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.llm.components import connected
@@ -32,6 +38,8 @@ PERMUTATIONS = 60
 BAND_VALUES = 5
 #: Documents of each bucket with which all others in it are compared first.
 LEADERS = 4
+#: 64-bit words of a parity sketch.
+SKETCH_WORDS = 16
 
 
 @lru_cache(maxsize=1)
@@ -89,14 +97,30 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_shingles long, sum long, xor long, bands array<long>")
 
 
+def sketch(members: np.ndarray) -> np.ndarray:
+    """Parity of the number of members in each part of the hash range, as signed 64-bit words."""
+    parts = 64 * SKETCH_WORDS
+    part = (members >> np.uint64(65 - parts.bit_length())).astype(np.int64)
+    return np.packbits((np.bincount(part, minlength=parts) & 1).astype(bool)).view(np.int64)
+
+
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """Each document's sorted shingle hashes, as bytes."""
+    """Each document's sorted shingle hashes, as bytes, with their number and sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([batch.column(0), pa.array([m.tobytes() for m in _sets(batch.column(1), width)], pa.binary())], ["id", "members"])
+            rows = [(m.tobytes(), len(m), sketch(m)) for m in _sets(batch.column(1), width)]
+            columns = list(zip(*rows, strict=True)) or [()] * 3
+            kinds = [pa.binary(), pa.int64(), pa.list_(pa.int64())]
+            yield pa.record_batch([batch.column(0), *map(pa.array, columns, kinds)], ["id", "members", "size", "sketch"])
+
+    return docs.mapInArrow(run, "id long, members binary, size long, sketch array<long>")
+
 
-    return docs.mapInArrow(run, "id long, members binary")
+def may_be_similar(a: str, b: str, percent: int) -> Column:
+    """False only for pairs below ``percent``; ``a`` and ``b`` name structs with size and sketch."""
+    differ = [F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(SKETCH_WORDS)]
+    return (100 + percent) * reduce(add, differ) <= (100 - percent) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -142,11 +166,13 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     meets = stored(rows.groupBy("id").agg(F.sum("n").alias("met")), f"{folder}/candidates")
     texts = docs.join(meets.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     full = stored(shingle_sets(texts, width), f"{folder}/sets")
+    brief = full.select("id", F.struct("size", "sketch").alias("brief"))
 
     in_bucket = Window.partitionBy("bucket").orderBy(F.desc("met"), "id")
     leads = rows.join(meets, "id").withColumn("place", F.row_number().over(in_bucket)).where(F.col("place") <= LEADERS)
-    leads = stored(leads.select("bucket", F.col("id").alias("a")), f"{folder}/leads")
-    pairs = rows.withColumnRenamed("id", "b").join(leads, "bucket").where("a <> b")
+    leads = stored(leads.join(brief, "id").select("bucket", F.col("id").alias("a"), F.col("brief").alias("a_brief")), f"{folder}/leads")
+    pairs = rows.join(brief, "id").select("bucket", F.col("id").alias("b"), F.col("brief").alias("b_brief")).join(leads, "bucket")
+    pairs = pairs.where("a <> b").where(may_be_similar("a_brief", "b_brief", percent))
     links = stored(similar(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), full, percent), f"{folder}/links")
     groups = stored(connected(links, f"{folder}/components"), f"{folder}/groups")
 
@@ -154,9 +180,10 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     grouped = stored(grouped, f"{folder}/grouped")
     parted = grouped.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
     parted = stored(parted.where(F.col("n") > LEADERS + 1).where("low < high").select("bucket"), f"{folder}/parted")
-    here = grouped.join(parted, "bucket")
-    other = here.select("bucket", F.col("id").alias("a"), F.col("component").alias("other"))
-    pairs = here.withColumnRenamed("id", "b").join(other, "bucket").where("a < b and component <> other")
+    here = grouped.join(parted, "bucket").join(brief, "id")
+    other = here.select("bucket", F.col("id").alias("a"), F.col("component").alias("other"), F.col("brief").alias("a_brief"))
+    here = here.withColumnsRenamed({"id": "b", "brief": "b_brief"})
+    pairs = here.join(other, "bucket").where("a < b and component <> other").where(may_be_similar("a_brief", "b_brief", percent))
     rest = stored(similar(pairs.select("a", "b").distinct(), full, percent), f"{folder}/rest")
     if not rest.isEmpty():
         groups = stored(connected(links.union(rest), f"{folder}/all-components"), f"{folder}/all-groups")

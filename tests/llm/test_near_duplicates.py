@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tallyline.llm import near_duplicates as nd
@@ -64,6 +65,21 @@ def test_family_of_which_only_some_pairs_link(spark, monkeypatch):
     assert got == want
 
 
+@pytest.mark.parametrize("size", [1, 40, 900, 20_000])
+def test_sketch_never_rules_out_a_similar_pair(spark, size):
+    rng, rows, want = np.random.default_rng(size), [], []
+    pool = rng.integers(0, 2**64, 2 * size, np.uint64)
+    for k in range(60):
+        x, y = np.unique(pool[: size + 1]), np.unique(pool[k * size // 150 :][: size + 1])
+        both = len(np.intersect1d(x, y))
+        rows.append((k, (len(x), nd.sketch(x).tolist()), (len(y), nd.sketch(y).tolist())))
+        want += [k] * (100 * both >= 80 * (len(x) + len(y) - both))
+    side = "struct<size: long, sketch: array<long>>"
+    passed = spark.createDataFrame(rows, f"k long, a {side}, b {side}").where(nd.may_be_similar("a", "b", 80)).collect()
+    assert want and set(want) <= {r["k"] for r in passed}
+    assert size != 900 or len(passed) < 60
+
+
 def test_odd_rows(odd_docs, no_docs):
     got = answers(nd.near_duplicates(odd_docs))
     assert got[1] == (0, 1) and got[2] == (0, 2) and got[3] == (0, 3) and got[4] == (1, 4) and got[6] == (3, 6)
