@@ -166,21 +166,22 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     meets = stored(rows.groupBy("id").agg(F.sum("n").alias("met")), f"{folder}/candidates")
     texts = docs.join(meets.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     full = stored(shingle_sets(texts, width), f"{folder}/sets")
-    brief = full.select("id", F.struct("size", "sketch").alias("brief"))
+    known = meets.join(full.select("id", F.struct("size", "sketch").alias("brief")), "id")
+    rows = stored(rows.select("bucket", "id").join(known, "id"), f"{folder}/sketched")
 
     in_bucket = Window.partitionBy("bucket").orderBy(F.desc("met"), "id")
-    leads = rows.join(meets, "id").withColumn("place", F.row_number().over(in_bucket)).where(F.col("place") <= LEADERS)
-    leads = stored(leads.join(brief, "id").select("bucket", F.col("id").alias("a"), F.col("brief").alias("a_brief")), f"{folder}/leads")
-    pairs = rows.join(brief, "id").select("bucket", F.col("id").alias("b"), F.col("brief").alias("b_brief")).join(leads, "bucket")
+    leads = rows.withColumn("place", F.row_number().over(in_bucket)).where(F.col("place") <= LEADERS)
+    leads = stored(leads.select("bucket", F.col("id").alias("a"), F.col("brief").alias("a_brief")), f"{folder}/leads")
+    pairs = rows.select("bucket", F.col("id").alias("b"), F.col("brief").alias("b_brief")).join(leads, "bucket")
     pairs = pairs.where("a <> b").where(may_be_similar("a_brief", "b_brief", percent))
     links = stored(similar(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), full, percent), f"{folder}/links")
     groups = stored(connected(links, f"{folder}/components"), f"{folder}/groups")
 
-    grouped = rows.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+    grouped = rows.join(groups, "id", "left").select("bucket", "id", "brief", F.coalesce("component", "id").alias("component"))
     grouped = stored(grouped, f"{folder}/grouped")
     parted = grouped.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
     parted = stored(parted.where(F.col("n") > LEADERS + 1).where("low < high").select("bucket"), f"{folder}/parted")
-    here = grouped.join(parted, "bucket").join(brief, "id")
+    here = grouped.join(parted, "bucket")
     other = here.select("bucket", F.col("id").alias("a"), F.col("component").alias("other"), F.col("brief").alias("a_brief"))
     here = here.withColumnsRenamed({"id": "b", "brief": "b_brief"})
     pairs = here.join(other, "bucket").where("a < b and component <> other").where(may_be_similar("a_brief", "b_brief", percent))
