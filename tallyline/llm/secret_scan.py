@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import re
 import zlib
 from collections.abc import Iterator
@@ -61,10 +62,13 @@ class Layer:
     end: np.ndarray
 
 
-def _decoded(data: bytes) -> tuple[str, list[int]] | None:
-    """Bytes as readable text with each character's first byte; None if they hold none."""
+def _decoded(data: bytes, whole: bool = True) -> tuple[str, list[int]] | None:
+    """Bytes as readable text with each character's first byte; None if they hold none.
+
+    Unless ``whole``, the data may end within a character, which is then left out.
+    """
     try:
-        text = data.decode()
+        text, _ = codecs.utf_8_decode(data, "strict", whole)
     except UnicodeDecodeError:
         return None
     if not text or sum(c.isprintable() or c in "\r\n\t" for c in text) < len(text):
@@ -114,7 +118,7 @@ def _base64(run: str) -> tuple[str, list[int]] | None:
         return None
     if (inner := _inflated(data)) is not None:
         # Compression mixes positions: each character stands for the whole run.
-        found = _decoded(inner)
+        found = _decoded(inner, len(inner) < INFLATED_BYTES)
         return found and (found[0], [])
     if not (found := _decoded(data)):
         return None
@@ -155,7 +159,9 @@ def encoded_findings(text: str, base: list[tuple[str, int, int]]) -> list[tuple[
     """
     if not any(p.search(text) for p, _ in _DECODERS):
         return []
-    known, more = list(base), []
+    known, more = {kind: np.zeros(len(text), bool) for kind in KINDS}, []
+    for kind, s, e in base:
+        known[kind][s:e] = True
     seen, room = {text}, LAYER_CHARACTERS + 20 * len(text)
     work = [Layer(text, np.arange(len(text)), np.arange(1, len(text) + 1))]
     while work:
@@ -169,8 +175,8 @@ def encoded_findings(text: str, base: list[tuple[str, int, int]]) -> list[tuple[
             work.append(inner)
             for kind, s, e in findings(inner.text):
                 start, end = int(inner.start[s]), int(inner.end[e - 1])
-                if not any(k == kind and a < end and start < b for k, a, b in known):
-                    known.append((kind, start, end))
+                if not known[kind][start:end].any():
+                    known[kind][start:end] = True
                     more.append((kind, start, end))
     return more
 
