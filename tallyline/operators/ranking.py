@@ -23,8 +23,11 @@ def rank_within(df: DataFrame, partition: str, measure: str, kind: str = "dense_
 
     Values rank by ``measure`` descending (NULL last) within ``partition``; NULL partition keys
     form a group of their own.  See :func:`value_ranks` for how whole groups are ranked without
-    gathering any group in one task.
+    gathering any group in one task.  The rows are checkpointed first, since both the ranks and the
+    result are made from them.
     """
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint()
     ranks = value_ranks(df, partition, measure, (kind,))
     if name and name != kind:
         ranks = ranks.withColumnRenamed(kind, name)

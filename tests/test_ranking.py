@@ -45,6 +45,13 @@ def test_rank_within_keeps_every_row(skewed):
     assert out.columns == ["id", "month", "value", "rank"]
 
 
+def test_rank_within_reads_its_input_once(spark, tmp_path):
+    spark.range(100).selectExpr("id % 3 AS part", "id").write.parquet(str(tmp_path / "rows"))
+    out = rank_within(spark.read.parquet(str(tmp_path / "rows")), "part", "id", "rank")
+    assert out.count() == 100
+    assert "FileScan" not in out._jdf.queryExecution().executedPlan().toString()
+
+
 def test_top_n_keeps_ties(spark):
     df = spark.createDataFrame([("m", i, v) for i, v in enumerate([9, 9, 8, 7, 7, 7, 6])], "g string, id int, v int")
     dense = top_n_per_group(df, "g", "v", 2, "dense_rank")
