@@ -47,13 +47,16 @@ def month_key_us(date_text: Column | str) -> Column:
     return F.when(real, F.concat(F.substring(head, 7, 4), F.substring(head, 1, 2)))
 
 
+def iso_date(date_text: Column | str) -> Column:
+    """The date when the first ten characters form a real ``yyyy-MM-dd`` date, else NULL."""
+    head = F.substring(_col(date_text), 1, 10)
+    return F.when(head.rlike(_ISO_DATE), F.try_to_date(head, "yyyy-MM-dd"))
+
+
 def is_iso_date_on_or_after(date_text: Column | str, since: str) -> Column:
     """True when the first ten characters form a real ``yyyy-MM-dd`` date on or after ``since``.
 
     NULL, empty and other-layout texts give false, never NULL, so the result can drive a filter
     or a semi/anti join without three-valued surprises.
     """
-    head = F.substring(_col(date_text), 1, 10)
-    parsed = F.try_to_date(head, "yyyy-MM-dd")
-    ok = head.rlike(_ISO_DATE) & parsed.isNotNull() & (parsed >= F.to_date(F.lit(since)))
-    return F.coalesce(ok, F.lit(False))
+    return F.coalesce(iso_date(date_text) >= F.to_date(F.lit(since)), F.lit(False))

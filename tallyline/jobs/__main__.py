@@ -2,7 +2,7 @@
 
 ``MODULE`` is one of ``store_jobs``, ``incident_jobs``, ``export_jobs`` or ``stream_jobs`` and
 ``JOB`` a function of it, e.g. ``store_jobs.top_customers_dense``.  FOLDER holds the input
-tables as ``<table>.parquet``.  With OUTPUT the result is written there as Parquet (overwriting);
+tables as ``<table>.parquet``.  With OUTPUT the result is written there as Parquet (a folder that does not exist yet);
 without it the first rows are shown.  Options become keyword arguments of the job, such as
 ``--n=10``, ``--month=202306``, ``--out_dir=/exports/typed`` for ``export_jobs.load_exports`` or
 ``--work_dir=/streams/monthly`` to resume a stream from its saved progress.  Cluster settings (master, executors, the shared
@@ -41,7 +41,7 @@ def main(argv: list[str]) -> int:
     )
     result = job(spark, argv[1], **options)
     if len(argv) == 3:
-        result.write.mode("overwrite").parquet(argv[2])
+        result.write.parquet(argv[2])
     else:
         result.show(20, truncate=False)
     return 0

@@ -109,3 +109,8 @@ def repeated_incident_reports(spark: SparkSession, folder: str) -> DataFrame:
 def report_counts_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Per month and type, distinct report ids next to delivered lines."""
     return incidents.report_counts_by_type(_lines(spark, folder))
+
+
+def report_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports that a later delivery changed, over the incident lines and those sent again."""
+    return incidents.report_corrections(_lines(spark, folder).unionByName(read_table(spark, folder, "incident_resends")))

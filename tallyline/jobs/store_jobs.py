@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.dates import month_key_iso
 from tallyline.functions.text import join_with_space, slice_text
 
-from tallyline.plans import rollups, sql_reports, store
+from tallyline.plans import rollups, sales, sql_reports, store
 from tallyline.sources.render import render_delimited, write_lines
 from tallyline.sources.tables import read_table, shared_folder
 
@@ -344,3 +344,22 @@ def rendered_orders(spark: SparkSession, folder: str, out_dir: str | None = None
     return lines
 
 
+def build_sales_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean sales table, one row per item of a known order, and return it.
+
+    ``<out_dir>/sales`` is stored by month, and ``<out_dir>/items_without_order`` holds the items whose
+    order does not exist.  Neither may exist yet; the same input always gives the same tables.  Without
+    ``out_dir`` they go to a new folder beside the checkpoints.
+    """
+    out_dir = out_dir or shared_folder(spark, "sales-table")
+    found = sales.sales(*_tables(spark, folder, "order_items", "shop_orders", "products", "categories", "departments")).checkpoint()
+    found.where("has_order").drop("has_order").hint("rebalance", "month").write.partitionBy("month").parquet(f"{out_dir}/sales")
+    without = found.where("not has_order").select("order_item_id", "order_id", "product_id", "quantity", "subtotal")
+    without.write.parquet(f"{out_dir}/items_without_order")
+    written = spark.read.schema(sales.SALES_DDL).parquet(f"{out_dir}/sales")
+    return written.select(found.drop("has_order").columns)
+
+
+def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ordering customer's scores for recency, frequency and revenue."""
+    return sales.customer_value_scores(*_tables(spark, folder, "shop_orders", "order_items"))

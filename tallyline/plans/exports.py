@@ -22,8 +22,8 @@ def load_retail_exports(spark: SparkSession, lines: DataFrame, out_dir: str) ->
 
     Layout under ``out_dir``: ``_parsed`` (every line split and checked once, partitioned by
     feed), one folder per feed with its typed rows, and ``quarantine`` (feed, file_name,
-    line_no, value, reason); the per-feed and quarantine writes run as concurrent jobs.  Every
-    write overwrites, so rerunning on the same input yields the same tables.  Returns per-feed
+    line_no, value, reason); the per-feed and quarantine writes run as concurrent jobs.  None
+    of these folders may exist yet; the same input always gives the same tables.  Returns per-feed
     counts -- lines, accepted, malformed -- read from the written parsed table, so nothing is
     parsed twice.
     """
@@ -32,7 +32,7 @@ def load_retail_exports(spark: SparkSession, lines: DataFrame, out_dir: str) ->
     # file into every feed's folder -- while adaptive execution splits a large feed into
     # advisory-size partitions and merges small ones.
     parse_feed_lines(lines).select("feed", "file_name", "line_no", "value", "fields", "reason") \
-        .hint("rebalance", "feed").write.mode("overwrite").partitionBy("feed").parquet(parsed_dir)
+        .hint("rebalance", "feed").write.partitionBy("feed").parquet(parsed_dir)
     parsed = spark.read.parquet(parsed_dir)
     writes = [
         (typed_rows(parsed.where(F.col("feed") == feed), feed), os.path.join(out_dir, feed)) for feed in FEEDS
@@ -44,7 +44,7 @@ def load_retail_exports(spark: SparkSession, lines: DataFrame, out_dir: str) ->
     # The writes are independent jobs; submitting them together lets small feeds share the
     # cluster instead of queueing behind the largest one.
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        for done in [pool.submit(df.write.mode("overwrite").parquet, path) for df, path in writes]:
+        for done in [pool.submit(df.write.parquet, path) for df, path in writes]:
             done.result()
     return parsed.groupBy("feed").agg(
         F.count(F.lit(1)).alias("lines"),

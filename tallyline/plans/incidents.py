@@ -22,6 +22,7 @@ from tallyline.sources.incident_lines import (
     DATE_HEADER,
     LOCATION_FIELD,
     TYPE_FIELD,
+    TYPE_HEADER,
     drop_header_rows,
     incident_dates,
     incident_locations,
@@ -246,3 +247,44 @@ SELECT {_US_MONTH_SQL} AS month, f[6] AS type, CAST(count(DISTINCT f[1]) AS BIGI
        CAST(count(*) AS BIGINT) AS lines
 FROM ({_DATED_SQL}) d GROUP BY 1, 2
 """
+
+
+def report_corrections(lines: DataFrame) -> DataFrame:
+    """Reports delivered again with another date, type or location: the first delivery and the last.
+
+    Read from non-header lines holding the location field.  Deliveries are ordered by arrival, then
+    file name and line number, and the last one wins.  A report whose values changed and changed back
+    is listed too.  ``lag_days`` counts full days between the two arrivals.
+    """
+    kept = split_where(
+        lines, lambda f: (F.size(f) > LOCATION_FIELD) & ~F.coalesce(F.get(f, TYPE_FIELD) == F.lit(TYPE_HEADER), F.lit(False))
+    )
+    said = F.struct(*[F.get("fields", at).alias(name) for name, at in (("date", DATE_FIELD), ("type", TYPE_FIELD), ("location", LOCATION_FIELD))])
+    delivery = F.struct("arrived_at", "file_name", "line_no", "said")
+    deliveries = kept.select(F.get("fields", 0).alias("report_id"), "arrived_at", "file_name", "line_no", said.alias("said"))
+    per_report = deliveries.groupBy("report_id").agg(
+        F.min(delivery).alias("first"), F.max(delivery).alias("last"), F.min("said").alias("low"), F.max("said").alias("high")
+    )
+    return per_report.where(F.col("low") != F.col("high")).select(
+        "report_id", *[F.col(f"first.said.{c}").alias(f"first_{c}") for c in ("date", "type", "location")],
+        "last.said.date", "last.said.type", "last.said.location", "last.file_name", "last.line_no",
+        F.extract(F.lit("DAY"), F.col("last.arrived_at") - F.col("first.arrived_at")).cast("int").alias("lag_days"),
+    )
+
+
+REPORT_CORRECTIONS_SQL = f"""
+WITH deliveries AS (
+  SELECT f[1] AS report_id, f[3] AS date, f[6] AS type, f[8] AS location, arrived_at, file_name, line_no
+  FROM (SELECT *, {QUOTED_FIELDS_DUCKDB} AS f FROM (
+    SELECT file_name, line_no, arrived_at, value FROM incident_lines UNION ALL
+    SELECT file_name, line_no, arrived_at, value FROM incident_resends) u) s
+  WHERE len(f) >= 8 AND f[6] IS DISTINCT FROM 'Primary Type'),
+firsts AS (SELECT * FROM deliveries QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY arrived_at, file_name, line_no) = 1),
+lasts AS (SELECT * FROM deliveries QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY arrived_at DESC, file_name DESC, line_no DESC) = 1),
+changed AS (
+  SELECT DISTINCT d.report_id FROM deliveries d JOIN firsts a USING (report_id)
+  WHERE d.date <> a.date OR d.type <> a.type OR d.location <> a.location)
+SELECT report_id, a.date AS first_date, a.type AS first_type, a.location AS first_location, b.date, b.type, b.location,
+       b.file_name, b.line_no, CAST(floor(epoch(b.arrived_at - a.arrived_at) / 86400) AS INTEGER) AS lag_days
+FROM changed JOIN firsts a USING (report_id) JOIN lasts b USING (report_id)
+"""

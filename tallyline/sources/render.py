@@ -35,6 +35,6 @@ def render_delimited(df: DataFrame, columns: list[str] | None = None) -> DataFra
     return df.select(F.concat_ws(",", *[_render_field(F.col(c), types[c]) for c in cols]).alias("value"))
 
 
-def write_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store a one-column DataFrame of lines as text files in the folder ``path``."""
     lines.write.mode(mode).text(path)

@@ -24,6 +24,7 @@ TABLE_SCHEMAS = {
     "categories": FEEDS["categories"].ddl,
     "departments": FEEDS["departments"].ddl,
     "incident_lines": "file_name string, line_no bigint, arrived_at timestamp_ntz, value string",
+    "incident_resends": "file_name string, line_no bigint, arrived_at timestamp_ntz, value string",
     "retail_lines": "feed string, file_name string, line_no bigint, value string",
 }
 

@@ -6,7 +6,7 @@ import pytest
 
 from table_compare import normalize, ordered
 from tallyline.jobs import export_jobs, incident_jobs, store_jobs, stream_jobs
-from tallyline.plans import incidents, rollups, store
+from tallyline.plans import incidents, rollups, sales, store
 from tallyline.sources import retail_feeds as feeds
 
 N = store_jobs.TOP_N
@@ -49,6 +49,9 @@ CASES = {
                                store.top_customers_in_month_sql(store_jobs.REPORT_MONTH, N)),
     "monthly_revenue": (store_jobs.monthly_revenue, rollups.MONTHLY_REVENUE_SQL),
     "revenue_by_category_month": (store_jobs.revenue_by_category_month, rollups.REVENUE_BY_CATEGORY_MONTH_SQL),
+    "sales_table": (store_jobs.build_sales_table, sales.SALES_SQL),
+    "customer_value_scores": (store_jobs.customer_value_scores, sales.CUSTOMER_VALUE_SCORES_SQL),
+    "report_corrections": (incident_jobs.report_corrections, incidents.REPORT_CORRECTIONS_SQL),
     "plain_field": (incident_jobs.plain_field, incidents.plain_field_sql(incident_jobs.PLAIN_POSITION)),
     "order_years": (store_jobs.order_years, store_jobs.ORDER_YEARS_SQL),
     "customer_full_names": (store_jobs.customer_full_names, store_jobs.CUSTOMER_FULL_NAMES_SQL),

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyline.jobs import export_jobs, incident_jobs, store_jobs
@@ -87,10 +88,15 @@ def test_load_exports_writes_tables_and_reruns_the_same(spark):
     out = tempfile.mkdtemp(prefix="exports-")
     first = sorted(tuple(r) for r in load_retail_exports(spark, lines, out).collect())
     assert first == [("departments", 2, 1, 1), ("orders", 12, 6, 6)]
-    again = sorted(tuple(r) for r in load_retail_exports(spark, lines, out).collect())
+    # A folder that holds tables is refused and stays as it is.
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        load_retail_exports(spark, lines, out)
+    other = tempfile.mkdtemp(prefix="exports-")
+    again = sorted(tuple(r) for r in load_retail_exports(spark, lines, other).collect())
     assert again == first
-    assert spark.read.parquet(os.path.join(out, "orders")).count() == 6
-    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 7
+    for name, rows in (("orders", 6), ("departments", 1), ("quarantine", 7)):
+        one, two = (sorted(map(str, spark.read.parquet(os.path.join(d, name)).collect())) for d in (out, other))
+        assert one == two and len(one) == rows
     assert dict(spark.read.parquet(os.path.join(out, "departments")).dtypes) == {
         "department_id": "bigint", "department_name": "string"}
     assert set(FEEDS) <= set(os.listdir(out))
