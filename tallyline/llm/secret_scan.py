@@ -53,6 +53,16 @@ def in_order(found: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
+def outermost(found: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """The findings that lie in no other of their kind."""
+    kept, reach = [], dict.fromkeys(KINDS, -1)
+    for kind, s, e in sorted(found, key=lambda x: (x[1], -x[2])):
+        if e > reach[kind]:
+            reach[kind] = e
+            kept.append((kind, s, e))
+    return in_order(kept)
+
+
 @dataclass
 class Layer:
     """A text and, for each of its characters, the range of the original it came from."""
@@ -155,7 +165,7 @@ def _unwrapped(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
 def encoded_findings(text: str, base: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """Credentials that appear only in decoded layers, at their places in ``text``.
 
-    A finding that overlaps one already known of its kind says nothing new and is left out.
+    A finding whose whole range is already known for its kind says nothing new and is left out.
     """
     if not any(p.search(text) for p, _ in _DECODERS):
         return []
@@ -175,10 +185,10 @@ def encoded_findings(text: str, base: list[tuple[str, int, int]]) -> list[tuple[
             work.append(inner)
             for kind, s, e in findings(inner.text):
                 start, end = int(inner.start[s]), int(inner.end[e - 1])
-                if not known[kind][start:end].any():
+                if not known[kind][start:end].all():
                     known[kind][start:end] = True
                     more.append((kind, start, end))
-    return more
+    return outermost(more)
 
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
