@@ -1,7 +1,7 @@
 """Find credentials in texts, also where they are encoded, and mask them.
 
 A text is scanned as written.  Then a worklist unwraps it: percent escapes, backslash escapes, base64
-runs and the compressed data inside them are replaced by what they stand for, each result is scanned
+runs, also over several lines, and the compressed data inside them are replaced by what they stand for, each result is scanned
 again and unwrapped further until nothing new appears.  Every layer keeps, for each character, the
 range of the original text it came from, so a finding is reported where it stands in the original.
 """
@@ -13,7 +13,7 @@ import binascii
 import codecs
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +31,8 @@ ASSIGNED_LENGTH = 6
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _BACKSLASH = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_BASE64_LINES = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)+={0,2}")
+_BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 #: Compressed data is unwrapped to at most this many bytes a piece, so that a small text can't fill memory.
 INFLATED_BYTES = 1 << 20
 #: All layers of a text together hold at most this many characters beyond 20 times its length.
@@ -135,24 +137,50 @@ def _base64(run: str) -> tuple[str, list[int]] | None:
     return found[0], [min(len(run), 4 * k // 3) for k in found[1][:-1]] + [len(run)]
 
 
-_DECODERS = ((_PERCENT, _percent), (_BACKSLASH, _backslash), (_BASE64, _base64))
+def _runs(pattern: re.Pattern, decode: Callable) -> Callable:
+    """A decoder of texts from one of runs: the places of each run's characters, and what it stands for."""
 
+    def pieces(text: str) -> Iterator[tuple[np.ndarray, tuple[str, list[int]]]]:
+        for m in pattern.finditer(text):
+            if found := decode(m[0]):
+                yield np.arange(*m.span()), found
 
-def _unwrapped(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
+    return pieces
+
+
+def _wrapped_base64(text: str) -> Iterator[tuple[np.ndarray, tuple[str, list[int]]]]:
+    """Base64 that goes on over several lines, which are equally long but for the first and the last."""
+    for m in _BASE64_LINES.finditer(text):
+        lines = [x.span() for x in _BASE64_LINE.finditer(text, *m.span())]
+        size, k = [e - s for s, e in lines], 0
+        while k < len(lines) - 1:
+            end = k + 2
+            while end < len(lines) and size[k + 1] == size[end - 1] >= max(size[end], size[k]):
+                end += 1
+            # A word before or after the block may look like a line of it.
+            for first, last in ((k, end), (k, end - 1), (k + 1, end), (k + 1, end - 1)):
+                if last - first > 1 and (found := _base64("".join(text[s:e] for s, e in lines[first:last]))):
+                    yield np.concatenate([np.arange(s, e) for s, e in lines[first:last]]), found
+                    end = last + 1
+                    break
+            k = end - 1
+
+
+_DECODERS = (_runs(_PERCENT, _percent), _runs(_BACKSLASH, _backslash), _runs(_BASE64, _base64), _wrapped_base64)
+
+
+def _unwrapped(layer: Layer, pieces: Callable) -> Layer | None:
     """The layer with every run of one encoding replaced by its meaning; None if there is none."""
     texts, starts, ends, at = [], [], [], 0
-    for m in pattern.finditer(layer.text):
-        if not (found := decode(m[0])):
-            continue
-        text, cuts = found
-        s, e = m.span()
+    for places, (text, cuts) in pieces(layer.text):
+        s, e = int(places[0]), int(places[-1]) + 1
         texts += [layer.text[at:s], text]
         starts.append(layer.start[at:s])
         ends.append(layer.end[at:s])
         if cuts:
-            cuts = np.array(cuts) + s
-            starts.append(layer.start[cuts[:-1]])
-            ends.append(layer.end[np.maximum(cuts[1:] - 1, cuts[:-1])])
+            cuts = np.array(cuts)
+            starts.append(layer.start[places[cuts[:-1]]])
+            ends.append(layer.end[places[np.maximum(cuts[1:] - 1, cuts[:-1])]])
         else:
             starts.append(np.full(len(text), layer.start[s]))
             ends.append(np.full(len(text), layer.end[e - 1]))
@@ -167,7 +195,7 @@ def encoded_findings(text: str, base: list[tuple[str, int, int]]) -> list[tuple[
 
     A finding whose whole range is already known for its kind says nothing new and is left out.
     """
-    if not any(p.search(text) for p, _ in _DECODERS):
+    if not any(p.search(text) for p in (_PERCENT, _BACKSLASH, _BASE64)):
         return []
     known, more = {kind: np.zeros(len(text), bool) for kind in KINDS}, []
     for kind, s, e in base:
@@ -176,8 +204,8 @@ def encoded_findings(text: str, base: list[tuple[str, int, int]]) -> list[tuple[
     work = [Layer(text, np.arange(len(text)), np.arange(1, len(text) + 1))]
     while work:
         layer = work.pop()
-        for pattern, decode in _DECODERS:
-            inner = _unwrapped(layer, pattern, decode)
+        for pieces in _DECODERS:
+            inner = _unwrapped(layer, pieces)
             if inner is None or inner.text in seen or len(inner.text) > room:
                 continue
             seen.add(inner.text)
