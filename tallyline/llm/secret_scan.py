@@ -75,7 +75,7 @@ class Layer:
 
 
 def _decoded(data: bytes, whole: bool = True) -> tuple[str, list[int]] | None:
-    """Bytes as readable text with each character's first byte; None if they hold none.
+    """Bytes as text with each character's first byte; None if they are empty or not UTF-8.
 
     Unless ``whole``, the data may end within a character, which is then left out.
     """
@@ -83,7 +83,7 @@ def _decoded(data: bytes, whole: bool = True) -> tuple[str, list[int]] | None:
         text, _ = codecs.utf_8_decode(data, "strict", whole)
     except UnicodeDecodeError:
         return None
-    if not text or sum(c.isprintable() or c in "\r\n\t" for c in text) < len(text):
+    if not text:
         return None
     return text, np.cumsum([0] + [len(c.encode()) for c in text]).tolist()
 
