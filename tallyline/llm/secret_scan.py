@@ -1,9 +1,12 @@
 """Find credentials in texts, also where they are encoded, and mask them.
 
 A text is scanned as written.  Then a worklist unwraps it: percent escapes, backslash escapes, base64
-runs, also over several lines, and the compressed data inside them are replaced by what they stand for, each result is scanned
-again and unwrapped further until nothing new appears.  Every layer keeps, for each character, the
-range of the original text it came from, so a finding is reported where it stands in the original.
+runs, also over several lines, are replaced by what they stand for, each result is scanned again and
+unwrapped further until nothing new appears.  Every layer keeps, for each character, the range of the
+original text it came from, so a finding is reported where it stands in the original.
+
+Compressed data can be far larger than the text that holds it.  It is inflated and scanned piece by
+piece, and only the kinds of credentials in it are kept; each is reported at the whole compressed run.
 """
 
 from __future__ import annotations
@@ -28,15 +31,20 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 ASSIGNED_LENGTH = 6
 
-_PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-_BACKSLASH = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
+# An escape character that was itself escaped many times loses all but the last of these at once.
+_PERCENT = re.compile(r"(?:%(?:25)+(?=[0-9A-Fa-f]{2})|%[0-9A-Fa-f]{2})+")
+_PERCENT_UNIT = re.compile(r"%(?:25)+\Z|%[0-9A-Fa-f]{2}")
+_BACKSLASH = re.compile(r"(?:\\(?:u005[Cc]|x5[Cc])+(?=u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
+_BACKSLASH_UNIT = re.compile(r"\\(?:u005[Cc]|x5[Cc])+\Z|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-_BASE64_LINES = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)+={0,2}")
 _BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
-#: Compressed data is unwrapped to at most this many bytes a piece, so that a small text can't fill memory.
-INFLATED_BYTES = 1 << 20
-#: All layers of a text together hold at most this many characters beyond 20 times its length.
-LAYER_CHARACTERS = 1 << 23
+_BASE64_BLOCK = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
+_BASE64_MORE = re.compile(r"[ \t]*(?:[A-Za-z0-9+/_-]+|[\r\n]+[ \t]*)*")
+_NO_BASE64 = re.compile(r"[^A-Za-z0-9+/]+")
+#: Compressed data is inflated and scanned in pieces of about this many characters.
+PIECE = 1 << 19
+#: Of every piece, this much is read again with the next: more than a credential needs to be told, also if encoded.
+CARRIED = 1 << 12
 
 
 def findings(text: str) -> list[tuple[str, int, int]]:
@@ -74,32 +82,27 @@ class Layer:
     end: np.ndarray
 
 
-def _decoded(data: bytes, whole: bool = True) -> tuple[str, list[int]] | None:
-    """Bytes as text with each character's first byte; None if they are empty or not UTF-8.
-
-    Unless ``whole``, the data may end within a character, which is then left out.
-    """
+def _decoded(data: bytes) -> tuple[str, list[int]] | None:
+    """Bytes as text with each character's first byte; None if they are empty or not UTF-8."""
     try:
-        text, _ = codecs.utf_8_decode(data, "strict", whole)
+        text = data.decode()
     except UnicodeDecodeError:
         return None
-    if not text:
-        return None
-    return text, np.cumsum([0] + [len(c.encode()) for c in text]).tolist()
+    return (text, np.cumsum([0] + [len(c.encode()) for c in text]).tolist()) if text else None
 
 
-def _percent(run: str) -> tuple[str, list[int]] | None:
-    text = bytes.fromhex(run.replace("%", "")).decode("utf-8", "replace")
-    if "�" in text:
-        text = bytes.fromhex(run.replace("%", "")).decode("latin-1")
-        return text, list(range(0, 3 * len(text) + 1, 3))
-    return text, [3 * k for k in np.cumsum([0] + [len(c.encode()) for c in text]).tolist()]
+def _percent(run: str) -> tuple[str, list[int]]:
+    units = _PERCENT_UNIT.findall(run)
+    at = np.cumsum([0] + [len(u) for u in units]).tolist()
+    data = bytes(int(u[1:3], 16) for u in units)
+    text, cuts = _decoded(data) or (data.decode("latin-1"), range(len(data) + 1))
+    return text, [at[k] for k in cuts]
 
 
 def _backslash(run: str) -> tuple[str, list[int]] | None:
-    units = re.findall(r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}", run)
+    units = _BACKSLASH_UNIT.findall(run)
     at = np.cumsum([0] + [len(u) for u in units]).tolist()
-    codes = [int(u[2:], 16) for u in units]
+    codes = [int(u[2 : 6 if u[1] == "u" else 4], 16) for u in units]
     text, cuts, k = "", [], 0
     while k < len(codes):
         pair = 0xD800 <= codes[k] < 0xDC00 and k + 1 < len(codes) and 0xDC00 <= codes[k + 1] < 0xE000
@@ -110,17 +113,100 @@ def _backslash(run: str) -> tuple[str, list[int]] | None:
     return text, [*cuts, at[-1]]
 
 
-def _inflated(data: bytes) -> bytes | None:
-    """What gzip or zlib data holds; None for anything else."""
-    if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0):
-        return None
-    try:
-        return zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(data, INFLATED_BYTES)
-    except zlib.error:
-        return None
-
-
-def _base64(run: str) -> tuple[str, list[int]] | None:
+def _is_compressed(data: bytes) -> bool:
+    """Whether data starts like gzip or zlib."""
+    return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0)
+
+
+class ByteScan:
+    """Adds to ``kinds`` what credentials stand in bytes that come in pieces, after inflating compressed ones."""
+
+    def __init__(self, kinds: set[str]):
+        self.kinds, self.text, self.decoder = kinds, TextScan(kinds), codecs.getincrementaldecoder("utf-8")("replace")
+        self.head, self.inflater, self.plain = b"", None, False
+
+    def feed(self, data: bytes, last: bool = False) -> None:
+        data, self.head = self.head + data, b""
+        while data and len(self.kinds) < len(KINDS):
+            if not self.plain and not self.inflater:
+                if len(data) < 3 and not last:
+                    self.head = data
+                    return
+                self.plain = not _is_compressed(data)
+                self.inflater = None if self.plain else zlib.decompressobj(zlib.MAX_WBITS | 32)
+            if self.plain:
+                piece, data = data, b""
+            else:
+                try:
+                    piece = self.inflater.decompress(data, PIECE)
+                    data = self.inflater.unconsumed_tail
+                    if len(piece) == PIECE and not data:
+                        piece += self.inflater.decompress(b"")
+                except zlib.error:
+                    # Text may start like compressed data, and damaged data may go on readably.
+                    self.plain = True
+                    continue
+                if self.inflater.eof:
+                    data, self.inflater = self.inflater.unused_data, None
+            self.text.feed(self.decoder.decode(piece))
+        if last:
+            self.text.feed(self.decoder.decode(b"", True), True)
+
+
+class Base64Scan:
+    """The same for base64 that comes in pieces, with or without line breaks."""
+
+    def __init__(self, kinds: set[str]):
+        self.bytes, self.rest = ByteScan(kinds), ""
+
+    def feed(self, text: str, last: bool = False) -> None:
+        text = self.rest + _NO_BASE64.sub("", text.replace("-", "+").replace("_", "/"))
+        whole = len(text) // 4 * 4
+        self.rest = text[whole:]
+        data = base64.b64decode(text[:whole])
+        if last and len(self.rest) > 1:
+            data += base64.b64decode(self.rest + "=" * (4 - len(self.rest)))
+        self.bytes.feed(data, last)
+
+
+class TextScan:
+    """The same for text that comes in pieces.  Base64 longer than a piece is decoded as it comes."""
+
+    def __init__(self, kinds: set[str]):
+        self.kinds, self.rest, self.long = kinds, "", []
+
+    def feed(self, text: str, last: bool = False) -> None:
+        if len(self.kinds) == len(KINDS):
+            return
+        if self.long:
+            end = _BASE64_MORE.match(text).end()
+            ended = last or end < len(text)
+            for scan in self.long:
+                scan.feed(text[:end], ended)
+            self.long = [] if ended else self.long
+        text = self.rest + text
+        if len(text) < 2 * PIECE and not last:
+            self.rest = text
+            return
+        base = findings(text)
+        self.kinds.update(kind for kind, _, _ in base + encoded_findings(text, base))
+        start, block = max(0, len(text) - CARRIED), None
+        for block in _BASE64_BLOCK.finditer(text):
+            pass
+        if not last and block and block.start() < start and not text[block.end() :].strip():
+            if len(text) - block.start() <= PIECE:
+                start = block.start()
+            elif not self.long:
+                # The first line may be a word before the block.
+                line = text.find("\n", block.start())
+                self.long = [Base64Scan(self.kinds) for _ in range(1 + (line >= 0))]
+                for scan, at in zip(self.long, (block.start(), line), strict=False):
+                    scan.feed(text[at:])
+        self.rest = text[start:]
+
+
+def _base64(run: str) -> tuple[str, list[int]] | set[str] | None:
+    """What base64 stands for or, if that is compressed, the kinds of credentials in it."""
     bare = run.rstrip("=").replace("-", "+").replace("_", "/")
     if len(bare) % 4 == 1:
         return None
@@ -128,19 +214,19 @@ def _base64(run: str) -> tuple[str, list[int]] | None:
         data = base64.b64decode(bare + "=" * (-len(bare) % 4), validate=True)
     except binascii.Error:
         return None
-    if (inner := _inflated(data)) is not None:
-        # Compression mixes positions: each character stands for the whole run.
-        found = _decoded(inner, len(inner) < INFLATED_BYTES)
-        return found and (found[0], [])
-    if not (found := _decoded(data)):
+    if found := _decoded(data):
+        return found[0], [min(len(run), 4 * k // 3) for k in found[1][:-1]] + [len(run)]
+    if not _is_compressed(data):
         return None
-    return found[0], [min(len(run), 4 * k // 3) for k in found[1][:-1]] + [len(run)]
+    kinds: set[str] = set()
+    ByteScan(kinds).feed(data, True)
+    return kinds
 
 
 def _runs(pattern: re.Pattern, decode: Callable) -> Callable:
     """A decoder of texts from one of runs: the places of each run's characters, and what it stands for."""
 
-    def pieces(text: str) -> Iterator[tuple[np.ndarray, tuple[str, list[int]]]]:
+    def pieces(text: str) -> Iterator[tuple[np.ndarray, tuple[str, list[int]] | set[str]]]:
         for m in pattern.finditer(text):
             if found := decode(m[0]):
                 yield np.arange(*m.span()), found
@@ -148,9 +234,9 @@ def _runs(pattern: re.Pattern, decode: Callable) -> Callable:
     return pieces
 
 
-def _wrapped_base64(text: str) -> Iterator[tuple[np.ndarray, tuple[str, list[int]]]]:
+def _wrapped_base64(text: str) -> Iterator[tuple[np.ndarray, tuple[str, list[int]] | set[str]]]:
     """Base64 that goes on over several lines, which are equally long but for the first and the last."""
-    for m in _BASE64_LINES.finditer(text):
+    for m in _BASE64_BLOCK.finditer(text):
         lines = [x.span() for x in _BASE64_LINE.finditer(text, *m.span())]
         size, k = [e - s for s, e in lines], 0
         while k < len(lines) - 1:
@@ -169,25 +255,25 @@ def _wrapped_base64(text: str) -> Iterator[tuple[np.ndarray, tuple[str, list[int
 _DECODERS = (_runs(_PERCENT, _percent), _runs(_BACKSLASH, _backslash), _runs(_BASE64, _base64), _wrapped_base64)
 
 
-def _unwrapped(layer: Layer, pieces: Callable) -> Layer | None:
-    """The layer with every run of one encoding replaced by its meaning; None if there is none."""
-    texts, starts, ends, at = [], [], [], 0
-    for places, (text, cuts) in pieces(layer.text):
+def _unwrapped(layer: Layer, pieces: Callable) -> tuple[Layer | None, list[tuple[str, int, int]]]:
+    """The layer with every run of one encoding replaced by its meaning, and findings in compressed runs.
+
+    The layer is None if nothing was replaced; compressed runs stay as they are.
+    """
+    texts, starts, ends, packed, at = [], [], [], [], 0
+    for places, found in pieces(layer.text):
         s, e = int(places[0]), int(places[-1]) + 1
+        if isinstance(found, set):
+            packed += [(kind, int(layer.start[s]), int(layer.end[e - 1])) for kind in sorted(found)]
+            continue
+        text, cuts = found[0], np.array(found[1])
         texts += [layer.text[at:s], text]
-        starts.append(layer.start[at:s])
-        ends.append(layer.end[at:s])
-        if cuts:
-            cuts = np.array(cuts)
-            starts.append(layer.start[places[cuts[:-1]]])
-            ends.append(layer.end[places[np.maximum(cuts[1:] - 1, cuts[:-1])]])
-        else:
-            starts.append(np.full(len(text), layer.start[s]))
-            ends.append(np.full(len(text), layer.end[e - 1]))
+        starts += [layer.start[at:s], layer.start[places[cuts[:-1]]]]
+        ends += [layer.end[at:s], layer.end[places[np.maximum(cuts[1:] - 1, cuts[:-1])]]]
         at = e
     if not texts:
-        return None
-    return Layer("".join(texts) + layer.text[at:], np.concatenate([*starts, layer.start[at:]]), np.concatenate([*ends, layer.end[at:]]))
+        return None, packed
+    return Layer("".join(texts) + layer.text[at:], np.concatenate([*starts, layer.start[at:]]), np.concatenate([*ends, layer.end[at:]])), packed
 
 
 def encoded_findings(text: str, base: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
@@ -200,19 +286,17 @@ def encoded_findings(text: str, base: list[tuple[str, int, int]]) -> list[tuple[
     known, more = {kind: np.zeros(len(text), bool) for kind in KINDS}, []
     for kind, s, e in base:
         known[kind][s:e] = True
-    seen, room = {text}, LAYER_CHARACTERS + 20 * len(text)
+    seen = {text}
     work = [Layer(text, np.arange(len(text)), np.arange(1, len(text) + 1))]
     while work:
         layer = work.pop()
         for pieces in _DECODERS:
-            inner = _unwrapped(layer, pieces)
-            if inner is None or inner.text in seen or len(inner.text) > room:
-                continue
-            seen.add(inner.text)
-            room -= len(inner.text)
-            work.append(inner)
-            for kind, s, e in findings(inner.text):
-                start, end = int(inner.start[s]), int(inner.end[e - 1])
+            inner, spans = _unwrapped(layer, pieces)
+            if inner is not None and inner.text not in seen:
+                seen.add(inner.text)
+                work.append(inner)
+                spans += [(kind, int(inner.start[s]), int(inner.end[e - 1])) for kind, s, e in findings(inner.text)]
+            for kind, start, end in spans:
                 if not known[kind][start:end].all():
                     known[kind][start:end] = True
                     more.append((kind, start, end))
