@@ -1,7 +1,7 @@
 """Tell the language of a text from Bloom filters that answer for all languages at once.
 
 From a sample of labelled texts, each language's most frequent letter sequences go into a filter whose
-every cell is a bit mask with one bit per language.  One lookup of a sequence then returns all the
+every cell is a bit mask with one bit per language, in as many 64-bit words as that takes.  One lookup of a sequence then returns all the
 languages that contain it.  A text's language is the one that contains most of its sequences, after
 taking off what the filter's false positives alone would give.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,6 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.text_batches import LOWER, Slice, byte_class, mixed, slices
 
-#: A filter cell has 64 bits, so only the 64 most frequent languages are learned.
-LANGUAGES = 64
 #: Texts per language from which sequences are learned, on average.
 SAMPLE_TEXTS = 2_000
 PROFILE_SEQUENCES = 20_000
@@ -52,32 +51,37 @@ def _cells(sequences: np.ndarray) -> list[np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    """Language names and the filter with a bit for each of them, in that order."""
+    """Language names and the filter with a bit for each of them, in that order: a row for every 64."""
 
     names: list[str]
     cells: np.ndarray
 
     @classmethod
     def of(cls, profiles: dict[str, np.ndarray]) -> LanguageFilter:
-        cells = np.zeros(FILTER_CELLS, np.uint64)
-        for bit, sequences in enumerate(profiles.values()):
+        cells = np.zeros((-(-len(profiles) // 64), FILTER_CELLS), np.uint64)
+        for k, sequences in enumerate(profiles.values()):
             for at in _cells(sequences):
-                cells[at] |= np.uint64(1 << bit)
+                cells[k // 64, at] |= np.uint64(1 << k % 64)
         return cls(list(profiles), cells)
 
+    @cached_property
+    def by_chance(self) -> list[float]:
+        """Each language's share of false positives."""
+        return [float(np.mean(self.cells[k // 64] & np.uint64(1 << k % 64) > 0)) ** PROBES for k in range(len(self.names))]
+
     def shares(self, part: Slice) -> np.ndarray:
         """Per row and language, the share of sequences it contains, corrected for false positives."""
         sequences, first = letter_sequences(part)
-        found = np.full(len(sequences), 2**64 - 1, np.uint64)
-        for at in _cells(sequences):
-            found &= self.cells[at]
+        probes = _cells(sequences)
         shares = np.zeros((len(first) - 1, len(self.names)))
-        for bit in range(len(self.names)):
-            mask = np.uint64(1 << bit)
-            by_chance = np.mean(self.cells & mask > 0) ** PROBES
-            hits = np.concatenate([[0], np.cumsum(found & mask > 0)])
+        for k, by_chance in enumerate(self.by_chance):
+            if k % 64 == 0:
+                found = np.full(len(sequences), 2**64 - 1, np.uint64)
+                for at in probes:
+                    found &= self.cells[k // 64, at]
+            hits = np.concatenate([[0], np.cumsum(found & np.uint64(1 << k % 64) > 0)])
             share = (hits[first[1:]] - hits[first[:-1]]) / np.maximum(np.diff(first), 1)
-            shares[:, bit] = np.clip((share - by_chance) / max(1 - by_chance, 1e-9), 0, 1)
+            shares[:, k] = np.clip((share - by_chance) / max(1 - by_chance, 1e-9), 0, 1)
         return shares
 
 
@@ -94,13 +98,13 @@ def has_letter(part: Slice) -> np.ndarray:
 def learned(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, profile: int = PROFILE_SEQUENCES) -> LanguageFilter:
     """Learn from ``labelled(doc_id, text, lang)``; rows without text or language are left out."""
     labelled = labelled.where("lang is not null and text is not null")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     if not counts:
-        return LanguageFilter([], np.zeros(FILTER_CELLS, np.uint64))
+        return LanguageFilter.of({})
     # An even share of each language, chosen by id, keeps the sample's size steady as the corpus grows.
-    share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, sample_texts / r["count"]))])
+    shares = labelled.sparkSession.createDataFrame([(r["lang"], min(1.0, sample_texts / r["count"])) for r in counts], "lang string, share double")
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
-    sample = labelled.where(chance < F.element_at(share, F.col("lang"))).select("lang", F.col("text").cast("string"))
+    sample = labelled.join(F.broadcast(shares), "lang").where(chance < F.col("share")).select("lang", F.col("text").cast("string"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
