@@ -7,6 +7,7 @@ shared checkpoint folder and reads it back, so a lost executor never costs more
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline.llm import decontamination, language_id, near_duplicates, secret_scan, token_packing
 from tallyline.llm.jobs import tokenizer_file
@@ -15,6 +16,8 @@ from tallyline.sources.tables import read_table, shared_folder
 
 #: A text goes if no language holds this share of its letter sequences.
 LEAST_LANGUAGE_SCORE = 0.5
+#: Column that numbers the rows within a stage.
+ROW = "_row"
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,18 +25,27 @@ def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return language_id.recognised(docs, language_id.learned(docs), LEAST_LANGUAGE_SCORE)
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a number of its own for every row, since ids may be repeated or NULL."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), shared_folder(spark, "numbered"))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    groups = near_duplicates.near_duplicates(docs)
-    extra = stored(groups.where("not kept").select("doc_id"), shared_folder(spark, "extra-copies"))
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of every group of near duplicates, the one with the smallest id; NULL comes last."""
+    rows = numbered(spark, docs)
+    groups = near_duplicates.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias(ROW), "component_id").join(rows.select(ROW, "doc_id"), ROW)
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first"))
+    kept = stored(first.select(f"first.{ROW}"), shared_folder(spark, "kept"))
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold half of a benchmark item or more."""
-    found = decontamination.leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    leaked = stored(found.select("doc_id").distinct(), shared_folder(spark, "leaked"))
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(spark, docs)
+    found = decontamination.leaks(rows.select(F.col(ROW).alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    leaked = stored(found.select(F.col("doc_id").alias(ROW)).distinct(), shared_folder(spark, "leaked"))
+    return rows.join(leaked, ROW, "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
