@@ -18,6 +18,7 @@ from tallyline.llm import (
     license_scan,
     near_duplicates,
     quality_rules,
+    repeated_lines,
     secret_scan,
     token_counts,
     token_packing,
@@ -114,3 +115,9 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
         labels(F.col("phrases")).alias("base_labels"), F.array_join(F.array_sort(F.array_distinct(both)), ",").alias("labels"), best.alias("score"),
     )
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document, how many of them other documents repeat, and a digest of what stays."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_lines.without_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
