@@ -24,6 +24,7 @@ from tallyline.llm import (
     token_packing,
     url_trust,
     vector_forest,
+    whitening,
 )
 from tallyline.sources.tables import read_table
 
@@ -121,3 +122,8 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Lines of every document, how many of them other documents repeat, and a digest of what stays."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return repeated_lines.without_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's coordinates on the four directions of largest spread, scaled to variance one."""
+    return whitening.whitened_vectors(read_table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
