@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.plans import incidents
+from tallyline.plans import incidents, reports
 from tallyline.sources.incident_lines import (
     DATE_FIELD,
     DATE_HEADER,
@@ -114,3 +114,14 @@ def report_counts_by_type(spark: SparkSession, folder: str) -> DataFrame:
 def report_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Reports that a later delivery changed, over the incident lines and those sent again."""
     return incidents.report_corrections(_lines(spark, folder).unionByName(read_table(spark, folder, "incident_resends")))
+
+
+def resend_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each report sent again, with its last earlier delivery and the fields that changed since."""
+    return reports.resend_changes(_lines(spark, folder), read_table(spark, folder, "incident_resends"))
+
+
+def near_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month and type, incidents and how many closely followed another in space and time."""
+    lines = _lines(spark, folder).unionByName(read_table(spark, folder, "incident_resends"))
+    return reports.near_repeats(reports.merged_deliveries(reports.single_deliveries(lines)))

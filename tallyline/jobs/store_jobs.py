@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.dates import month_key_iso
 from tallyline.functions.text import join_with_space, slice_text
 
-from tallyline.plans import rollups, sales, sql_reports, store
+from tallyline.plans import baskets, rollups, sales, sessions, sql_reports, store
 from tallyline.sources.render import render_delimited, write_lines
 from tallyline.sources.tables import read_table, shared_folder
 
@@ -363,3 +363,13 @@ def build_sales_table(spark: SparkSession, folder: str, out_dir: str | None = No
 def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every ordering customer's scores for recency, frequency and revenue."""
     return sales.customer_value_scores(*_tables(spark, folder, "shop_orders", "order_items"))
+
+
+def products_bought_together(spark: SparkSession, folder: str, k: int = baskets.COMPANIONS) -> DataFrame:
+    """For each product, the ``k`` other products most often in the same order."""
+    return baskets.bought_together(*_tables(spark, folder, "order_items"), k)
+
+
+def customer_order_sessions(spark: SparkSession, folder: str, pause: int = sessions.PAUSE_DAYS) -> DataFrame:
+    """Each customer's shopping phases, split by pauses of over ``pause`` days, with what they spent."""
+    return sessions.order_sessions(*_tables(spark, folder, "shop_orders", "order_items"), pause)

@@ -1,4 +1,4 @@
-"""Streaming jobs: running incident counts over the incident files in a folder."""
+"""Streaming jobs: incident counts and reports kept current from the incident files in a folder."""
 
 from __future__ import annotations
 
@@ -7,10 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyline.plans.reports import current_reports
 from tallyline.sources.tables import TABLE_SCHEMAS, is_directory, shared_folder
 from tallyline.streaming.incident_counts import current_counts, run_incident_counts
+from tallyline.streaming.incident_reports import report_table, start_current_reports
 
-INCIDENT_TABLE = "incident_lines.parquet"
+
+def source_of(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name pattern by which a stream reads the table ``name``.
+
+    A table written as a folder of part files is the source itself; a single file is picked out of the
+    table folder by name.
+    """
+    table = os.path.join(folder, f"{name}.parquet")
+    return (table, None) if is_directory(spark, table) else (folder, f"{name}.parquet")
 
 
 def _run(spark: SparkSession, folder: str, counts: str, work_dir: str | None,
@@ -18,13 +28,7 @@ def _run(spark: SparkSession, folder: str, counts: str, work_dir: str | None,
     work = work_dir or shared_folder(spark, f"incident-{counts}")
     sink, checkpoint = os.path.join(work, "counts"), os.path.join(work, "checkpoint")
     schema = StructType.fromDDL(TABLE_SCHEMAS["incident_lines"])
-    table = os.path.join(folder, INCIDENT_TABLE)
-    # A table written as a folder of part files is the stream's source folder itself; a single
-    # file is picked out of the table folder by name.
-    if is_directory(spark, table):
-        source, glob = table, None
-    else:
-        source, glob = folder, INCIDENT_TABLE
+    source, glob = source_of(spark, folder, "incident_lines")
     run_incident_counts(spark, source, sink, checkpoint, counts, max_files_per_trigger=max_files_per_trigger,
                         file_glob=glob, schema=schema)
     return current_counts(spark, sink, counts)
@@ -45,3 +49,17 @@ def location_type_counts_stream(spark: SparkSession, folder: str, work_dir: str
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Running incident counts per (location, type) over ``<folder>/incident_lines.parquet``."""
     return _run(spark, folder, "location_type", work_dir, max_files_per_trigger)
+
+
+def current_incidents(spark: SparkSession, folder: str, work_dir: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each incident report by its latest delivery, kept by a stream over first deliveries and resends.
+
+    Reusing ``work_dir`` resumes from the saved progress: only files not yet read are read.
+    """
+    work = work_dir or shared_folder(spark, "current-incidents")
+    sources = [source_of(spark, folder, name) for name in ("incident_lines", "incident_resends")]
+    sink = os.path.join(work, "reports")
+    query = start_current_reports(spark, sources, sink, os.path.join(work, "checkpoint"), max_files_per_trigger, available_now=True)
+    query.awaitTermination()
+    return current_reports(report_table(spark, sink).read())

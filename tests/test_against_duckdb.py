@@ -6,7 +6,7 @@ import pytest
 
 from table_compare import normalize, ordered
 from tallyline.jobs import export_jobs, incident_jobs, store_jobs, stream_jobs
-from tallyline.plans import incidents, rollups, sales, store
+from tallyline.plans import baskets, incidents, reports, rollups, sales, sessions, store
 from tallyline.sources import retail_feeds as feeds
 
 N = store_jobs.TOP_N
@@ -84,6 +84,11 @@ CASES = {
     "cohort_retention": (store_jobs.cohort_retention, rollups.COHORT_RETENTION_SQL),
     "report_counts_by_type": (incident_jobs.report_counts_by_type, incidents.REPORT_COUNTS_BY_TYPE_SQL),
     "order_status_changes": (store_jobs.order_status_changes, rollups.ORDER_STATUS_CHANGES_SQL),
+    "current_incidents": (stream_jobs.current_incidents, reports.CURRENT_REPORTS_SQL),
+    "resend_changes": (incident_jobs.resend_changes, reports.RESEND_CHANGES_SQL),
+    "near_repeats": (incident_jobs.near_repeats, reports.NEAR_REPEATS_SQL),
+    "products_bought_together": (store_jobs.products_bought_together, baskets.BOUGHT_TOGETHER_SQL),
+    "customer_order_sessions": (store_jobs.customer_order_sessions, sessions.ORDER_SESSIONS_SQL),
     "repeated_customers": (store_jobs.repeated_customers, rollups.REPEATED_CUSTOMERS_SQL),
 }
 
