@@ -7,6 +7,7 @@ Python object unless an operator asks for it.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -30,6 +31,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x * np.uint64(0x94D049BB133111EB) ^ (x >> np.uint64(31))
 
 
+def return_freed_memory() -> None:
+    """Give freed memory back to the system: workers live on between stages, beside the executor's own heap."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 @dataclass
 class Slice:
     """Consecutive rows of a batch: row ``lo + i`` holds ``data[offsets[i]:offsets[i + 1]]``."""
@@ -54,8 +62,7 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[Slice]:
         hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + size, "right")) - 1)
         yield Slice(lo, hi, data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo])
         lo = hi
-    # Arrow keeps the memory of earlier batches for itself otherwise.
-    pa.default_memory_pool().release_unused()
+    return_freed_memory()
 
 
 def byte_class(members: bytes | range) -> np.ndarray:

@@ -10,9 +10,12 @@ run empty.  The least filled sequence of every group is packed again with those
 from __future__ import annotations
 
 import math
+import string
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import count
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -22,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.storage import stored
+from tallyline.llm.text_batches import slices
 from tallyline.sources.tables import shared_folder
 
 SEQUENCE_TOKENS = 4096
@@ -30,6 +34,8 @@ GROUP_PIECES = 50_000
 #: Fuller sequences that the search tries to improve with one emptier sequence before it gives up.
 TRIED_TARGETS = 200
 CACHED_WORDS = 350_000
+#: Texts are taken in slices of about this size; the larger it is, the fewer words come again in another one.
+SLICE_BYTES = 4 << 20
 _PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
 
@@ -37,57 +43,76 @@ class WordIds(dict):
     """Token ids of lower-cased, white-space separated words, as little-endian 32-bit integers.
 
     For a tokenizer that lower-cases, drops white space and never joins across it, the ids of a text
-    are those of its words in order.  A letter word followed by one punctuation mark is two such
-    units, so it shares the entry of the bare word.
+    are those of its words in order.  A letter word followed by punctuation marks is two such
+    units.  The first ``CACHED_WORDS`` words stay known; they hold the frequent ones.
     """
 
     def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        # Words of lower-case letters only need to be merged; the other steps take longer than that.
+        self.merger = Tokenizer(self.tokenizer.model)
+        self.merger.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.special = tuple(t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values())
-
-    def _encoded(self, texts: list[bytes]) -> list:
-        return self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-
-    def _of_letters(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Ids of words of letters only: encoded joined together, and cut where a token ends a word."""
-        found = self._encoded([b" ".join(words[k : k + 500]) for k in range(0, len(words), 500)])
-        ids = np.array([i for tokens in found for i in tokens.ids], "<u4")
-        ends = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist()
-        if len(ends) != len(words):
-            return {}
-        data = ids.tobytes()
-        return {w: data[a:b] for w, a, b in zip(words, [0, *ends], ends, strict=False)}
-
-    def learn(self, words: list[bytes]) -> None:
-        """Add the ids of new words, in one call to the tokenizer."""
-        stems = {w[:-1] if w[-1:] in b",.;:!?" and w[:-1].isalpha() else w for w in words}
-        stems |= {w[-1:] for w in words if w[-1:] in b",.;:!?"}
-        stems = [w for w in stems if w not in self]
-        letters = [w for w in stems if w.decode().isalpha()]
-        self.update(self._of_letters(letters))
-        stems = [w for w in stems if w not in self]
-        for word, tokens in zip(stems, self._encoded(stems), strict=True):
-            self[word] = np.array(tokens.ids, "<u4").tobytes()
+        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def _encoded(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _of_letters(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of words of lower-case letters: merged joined together, and cut where a token ends a word."""
+        found = {}
+        for k in range(0, len(words), 500):
+            part = words[k : k + 500]
+            ids = np.array(self.merger.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+            ends = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist()
+            if len(ends) == len(part):
+                data = ids.tobytes()
+                found.update((w, data[a:b]) for w, a, b in zip(part, [0, *ends], ends, strict=False))
+        return found
+
+    def learned(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of new words."""
+        stems = {}
         for word in words:
-            if word not in self:
-                self[word] = self[word[:-1]] + self[word[-1:]]
-
-    def of(self, texts: list[bytes]) -> Iterator[bytes]:
-        """The ids of each text."""
-        if len(self) > CACHED_WORDS:
-            self.clear()
+            stem = word.rstrip(string.punctuation)
+            marks = word[len(stem) :]
+            lower = stem.lower()
+            # The tokenizer composes accents first, and lower-cases a capital sigma alike in all places.
+            if lower.isalpha() and (word.isascii() or ("\u03a3" not in word and is_normalized("NFC", word))):
+                stems[word] = lower, marks
+        ids = self._of_letters(list({stem for stem, _ in stems.values()}))
+        after = {marks: self._encoded(marks) for marks in {marks for _, marks in stems.values()}}
+        found = {word: ids[stem] + after[marks] for word, (stem, marks) in stems.items() if stem in ids}
+        found.update((word, self._encoded(word)) for word in words if word not in found)
+        return found
+
+    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's ids begin and end among them."""
+        lowered = pc.ascii_lower(texts)
         # Special tokens are recognised only as written, so texts that may hold one keep their case.
-        lowered = [t.lower() for t in texts]
-        split = [(t if any(s in low for s in self.special) else low).split() for t, low in zip(texts, lowered, strict=True)]
-        if new := {w for row in split for w in row if w not in self}:
-            self.learn(list(new))
-        for row in split:
-            yield b"".join(map(self.__getitem__, row))
+        for special in self.special:
+            lowered = pc.if_else(pc.match_substring(lowered, special), texts, lowered)
+        split = pc.ascii_split_whitespace(lowered)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        known = list(map(self.get, distinct))
+        if unknown := [at for at, ids in enumerate(known) if ids is None]:
+            new = self.learned([distinct[at] for at in unknown])
+            for at in unknown:
+                known[at] = new[distinct[at]]
+            if len(self) < CACHED_WORDS:
+                self.update(new)
+        # Each word's ids lie somewhere in ``pool``; ``at`` walks through them in the order of the texts.
+        pool, codes = np.frombuffer(b"".join(known), "<u4"), words.indices.to_numpy()
+        lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        counts = lengths[codes]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        at = np.arange(ends[-1]) + np.repeat((np.cumsum(lengths) - lengths)[codes] - ends[:-1], counts)
+        return pool[at], ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
 
 
 @lru_cache(maxsize=1)
@@ -108,15 +133,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_token: int = END_TOKE
         known = word_ids(tokenizer_file)
         end = np.array([end_token], "<u4").tobytes()
         for batch in batches:
-            pa.default_memory_pool().release_unused()
-            texts = pc.fill_null(batch.column(1), "").cast(pa.binary())
-            for lo in range(0, len(texts), 500):
+            texts = pc.fill_null(batch.column(1), "")
+            for part in slices(texts, SLICE_BYTES):
                 rows = []
-                keys = batch.column(0).slice(lo, 500).to_pylist()
-                for key, found in zip(keys, known.of(texts.slice(lo, 500).to_pylist()), strict=True):
-                    found += end
-                    for k, at in enumerate(range(0, len(found), 4 * size)):
-                        cut = found[at : at + 4 * size]
+                found, bounds = known.of(texts.slice(part.lo, part.hi - part.lo))
+                for key, a, b in zip(batch.column(0).slice(part.lo, part.hi - part.lo).to_pylist(), bounds, bounds[1:], strict=False):
+                    own = found[a:b].tobytes() + end
+                    for k, at in enumerate(range(0, len(own), 4 * size)):
+                        cut = own[at : at + 4 * size]
                         rows.append((key, k, at // 4, len(cut) // 4, zlib.crc32(cut), np.frombuffer(cut, "<u4") if ids else None))
                 columns = list(zip(*rows, strict=True))
                 kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())][: 5 + ids]
@@ -232,15 +256,19 @@ def packed(pieces: DataFrame, size: int = SEQUENCE_TOKENS, group_pieces: int = G
     columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
     folder = shared_folder(pieces.sparkSession, "packing")
     rows, done = stored(pieces.select(columns), f"{folder}/pieces"), None
-    for level in range(8):
+    before = math.inf
+    for level in count():
         parts = math.ceil(rows.count() / group_pieces)
         if not parts and done is not None:
             break
-        dealt = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", F.lit(level)), F.lit(max(parts, 1))))
+        # Groups that fit one sequence each leave everything open; then all is closed as it is.
+        last, before = parts <= 1 or parts >= before, parts
+        # Dealt by row, since ids may be NULL or repeated.
+        dealt = rows.withColumn("part", F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(level)), F.lit(max(parts, 1))))
         placed = stored(dealt.groupBy("part").applyInPandas(_packer(size, level), f"{_PLACED}, open boolean"), f"{folder}/{level}")
-        closed = placed if parts <= 1 else placed.where(~F.col("open"))
+        closed = placed if last else placed.where(~F.col("open"))
         done = closed.drop("open") if done is None else done.unionByName(closed.drop("open"))
-        if parts <= 1:
+        if last:
             break
         rows = placed.where("open").select(columns)
     return done
