@@ -1,4 +1,4 @@
-"""Streaming jobs: incident counts and reports kept current from the incident files in a folder."""
+"""Streaming jobs: results kept current from the incident and order files in a folder."""
 
 from __future__ import annotations
 
@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyline.plans.periods import DAYS_DDL, customers_by_period, daily_customers, merged_days
 from tallyline.plans.reports import current_reports
 from tallyline.sources.tables import TABLE_SCHEMAS, is_directory, shared_folder
 from tallyline.streaming.incident_counts import current_counts, run_incident_counts
 from tallyline.streaming.incident_reports import report_table, start_current_reports
+from tallyline.streaming.merged_table import MergedTable, arriving, start_merging
 
 
 def source_of(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
@@ -63,3 +65,17 @@ def current_incidents(spark: SparkSession, folder: str, work_dir: str | None = N
     query = start_current_reports(spark, sources, sink, os.path.join(work, "checkpoint"), max_files_per_trigger, available_now=True)
     query.awaitTermination()
     return current_reports(report_table(spark, sink).read())
+
+
+def customers_in_periods(spark: SparkSession, folder: str, work_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Different customers in every period of whole months, from stored summaries of each day.
+
+    ``<work_dir>/days`` holds the summaries, which answer any other period too.  Reusing ``work_dir`` takes in new order
+    files without reading earlier ones again.
+    """
+    work = work_dir or shared_folder(spark, "customers-by-day")
+    days = MergedTable(spark, os.path.join(work, "days"), DAYS_DDL, merged_days)
+    orders = arriving(spark, [source_of(spark, folder, "shop_orders")], TABLE_SCHEMAS["shop_orders"], max_files_per_trigger)
+    start_merging(orders, daily_customers, days, os.path.join(work, "checkpoint"), available_now=True).awaitTermination()
+    return customers_by_period(days.read())

@@ -7,15 +7,12 @@ replaces a newer one, since the latest of all parts counts.  No state is kept be
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.plans.reports import CURRENT_DDL, merged_deliveries, single_deliveries
 from tallyline.sources.tables import TABLE_SCHEMAS
-from tallyline.streaming.incident_counts import MAX_FILE_AGE
-from tallyline.streaming.merged_table import MergedTable
+from tallyline.streaming.merged_table import MergedTable, arriving, start_merging
 
 
 def report_table(spark: SparkSession, sink: str) -> MergedTable:
@@ -26,19 +23,6 @@ def report_table(spark: SparkSession, sink: str) -> MergedTable:
 def start_current_reports(spark: SparkSession, sources: list[tuple[str, str | None]], sink: str, checkpoint: str,
                           max_files_per_trigger: int | None = None, available_now: bool = False,
                           processing_time: str | None = None) -> StreamingQuery:
-    """Keep the reports delivered in ``sources``, pairs of a folder and a file-name pattern or None.
-
-    ``checkpoint`` holds the progress and must persist between runs.  With ``available_now`` the query reads what has
-    arrived and stops; otherwise it runs on ``processing_time`` triggers until stopped.
-    """
-    reader = spark.readStream.schema(TABLE_SCHEMAS["incident_lines"]).option("maxFileAge", MAX_FILE_AGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reduce(DataFrame.unionByName, [reader.option("pathGlobFilter", glob or "*").parquet(folder) for folder, glob in sources])
-    table = report_table(spark, sink)
-    writer = single_deliveries(lines).writeStream.option("checkpointLocation", checkpoint).foreachBatch(table.add)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    """Keep the reports delivered in ``sources``; see ``arriving`` and ``start_merging``."""
+    lines = arriving(spark, sources, TABLE_SCHEMAS["incident_lines"], max_files_per_trigger)
+    return start_merging(lines, single_deliveries, report_table(spark, sink), checkpoint, available_now, processing_time)

@@ -13,8 +13,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tallyline.streaming.incident_counts import MAX_FILE_AGE
 
 FOLD_AFTER = 20
 
@@ -79,3 +83,26 @@ class MergedTable:
         """The table as of the last stored batch; empty before the first."""
         parts = self._current()
         return self.merge(self.spark.read.schema(self.schema).parquet(*parts)) if parts else self.spark.createDataFrame([], self.schema)
+
+
+def arriving(spark: SparkSession, sources: list[tuple[str, str | None]], schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rows of Parquet files as they arrive in ``sources``, pairs of a folder and a file-name pattern or None."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reduce(DataFrame.unionByName, [reader.option("pathGlobFilter", glob or "*").parquet(folder) for folder, glob in sources])
+
+
+def start_merging(rows: DataFrame, reduced: Callable[[DataFrame], DataFrame], table: MergedTable, checkpoint: str,
+                  available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
+    """Add each batch of a stream to ``table``, after ``reduced`` has given it the table's columns.
+
+    ``checkpoint`` holds the progress and must persist between runs.  With ``available_now`` the query reads what has
+    arrived and stops; otherwise it runs on ``processing_time`` triggers until stopped.
+    """
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, number: table.add(reduced(batch), number))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
