@@ -10,7 +10,7 @@ from tallyline.functions.text import join_with_space, slice_text
 
 from tallyline.plans import baskets, rollups, sales, sessions, sql_reports, store
 from tallyline.sources.render import render_delimited, write_lines
-from tallyline.sources.tables import read_table, shared_folder
+from tallyline.sources.tables import finish_run, new_run, read_table, shared_folder
 
 TOP_N = 5
 INACTIVE_SINCE = "2023-01-01"
@@ -347,16 +347,17 @@ def rendered_orders(spark: SparkSession, folder: str, out_dir: str | None = None
 def build_sales_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean sales table, one row per item of a known order, and return it.
 
-    ``<out_dir>/sales`` is stored by month, and ``<out_dir>/items_without_order`` holds the items whose
-    order does not exist.  Neither may exist yet; the same input always gives the same tables.  Without
-    ``out_dir`` they go to a new folder beside the checkpoints.
+    Each run writes to a new folder in ``out_dir`` (without it, beside the checkpoints), so that it can be repeated, also
+    after one that broke; ``sources.tables.latest_run`` names the newest complete one.  There, ``sales`` is stored by month,
+    and ``items_without_order`` holds the items whose order does not exist.  The same input always gives the same tables.
     """
-    out_dir = out_dir or shared_folder(spark, "sales-table")
+    folder_out = new_run(spark, out_dir or shared_folder(spark, "sales-table"))
     found = sales.sales(*_tables(spark, folder, "order_items", "shop_orders", "products", "categories", "departments")).checkpoint()
-    found.where("has_order").drop("has_order").hint("rebalance", "month").write.partitionBy("month").parquet(f"{out_dir}/sales")
+    found.where("has_order").drop("has_order").hint("rebalance", "month").write.partitionBy("month").parquet(f"{folder_out}/sales")
     without = found.where("not has_order").select("order_item_id", "order_id", "product_id", "quantity", "subtotal")
-    without.write.parquet(f"{out_dir}/items_without_order")
-    written = spark.read.schema(sales.SALES_DDL).parquet(f"{out_dir}/sales")
+    without.write.parquet(f"{folder_out}/items_without_order")
+    finish_run(spark, folder_out)
+    written = spark.read.schema(sales.SALES_DDL).parquet(f"{folder_out}/sales")
     return written.select(found.drop("has_order").columns)
 
 

@@ -1,8 +1,7 @@
 """Grouped counts and exact sums.
 
 Revenue and quantity per (month, customer) are the base of most store reports.  Revenue is
-carried as an exact whole number of cents until a report outputs it, so every sum
-and ranking runs on longs.  Both measures are computed in two steps: items are first summed per order id -- a map-side-combined aggregate that
+carried as an exact whole number of cents (a decimal) until a report outputs it.  Both measures are computed in two steps: items are first summed per order id -- a map-side-combined aggregate that
 turns an order with thousands of items into one row -- and only then joined to the orders and
 summed per (month, customer).  This keeps the join's shuffle to at most one row per order on the
 item side and removes skew from very large orders.

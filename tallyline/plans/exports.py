@@ -15,19 +15,22 @@ from pyspark.sql import functions as F
 
 from tallyline.plans import store
 from tallyline.sources.retail_feeds import FEEDS, ingest_feed, parse_feed_lines, typed_rows
+from tallyline.sources.tables import finish_run, new_run
 
 
 def load_retail_exports(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Write each feed's well-formed lines as a typed Parquet table, and malformed ones to quarantine.
 
-    Layout under ``out_dir``: ``_parsed`` (every line split and checked once, partitioned by
+    Each run writes to a new folder in ``out_dir``, so that it can be repeated, also after one that broke;
+    ``sources.tables.latest_run`` names the newest complete one.  Layout of that folder: ``_parsed`` (every line split and checked once, partitioned by
     feed), one folder per feed with its typed rows, and ``quarantine`` (feed, file_name,
-    line_no, value, reason); the per-feed and quarantine writes run as concurrent jobs.  None
-    of these folders may exist yet; the same input always gives the same tables.  Returns per-feed
+    line_no, value, reason); the per-feed and quarantine writes run as concurrent jobs.
+    The same input always gives the same tables.  Returns per-feed
     counts -- lines, accepted, malformed -- read from the written parsed table, so nothing is
     parsed twice.
     """
-    parsed_dir = os.path.join(out_dir, "_parsed")
+    folder = new_run(spark, out_dir)
+    parsed_dir = os.path.join(folder, "_parsed")
     # Rebalancing by feed keeps each task to one feed folder -- without it every task writes a
     # file into every feed's folder -- while adaptive execution splits a large feed into
     # advisory-size partitions and merges small ones.
@@ -35,17 +38,18 @@ def load_retail_exports(spark: SparkSession, lines: DataFrame, out_dir: str) ->
         .hint("rebalance", "feed").write.partitionBy("feed").parquet(parsed_dir)
     parsed = spark.read.parquet(parsed_dir)
     writes = [
-        (typed_rows(parsed.where(F.col("feed") == feed), feed), os.path.join(out_dir, feed)) for feed in FEEDS
+        (typed_rows(parsed.where(F.col("feed") == feed), feed), os.path.join(folder, feed)) for feed in FEEDS
     ]
     writes.append((
         parsed.where(F.col("reason").isNotNull()).select("feed", "file_name", "line_no", "value", "reason"),
-        os.path.join(out_dir, "quarantine"),
+        os.path.join(folder, "quarantine"),
     ))
     # The writes are independent jobs; submitting them together lets small feeds share the
     # cluster instead of queueing behind the largest one.
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
         for done in [pool.submit(df.write.parquet, path) for df, path in writes]:
             done.result()
+    finish_run(spark, folder)
     return parsed.groupBy("feed").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),

@@ -73,3 +73,34 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     so concurrent or repeated runs never overwrite each other's files.
     """
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def _hadoop_path(spark: SparkSession, name: str):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _runs(spark: SparkSession, out_dir: str) -> dict[int, str]:
+    root, fs = _hadoop_path(spark, out_dir)
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    return {int(n.split("-")[1]): f"{out_dir}/{n}" for n in names if n.startswith("run-")}
+
+
+def new_run(spark: SparkSession, out_dir: str) -> str:
+    """A new folder in ``out_dir`` for the tables of one run, numbered after all earlier ones."""
+    return f"{out_dir}/run-{max(_runs(spark, out_dir), default=0) + 1}-{uuid.uuid4().hex[:8]}"
+
+
+def finish_run(spark: SparkSession, folder: str) -> None:
+    """Mark a run's folder as complete, once all its tables are written."""
+    mark, fs = _hadoop_path(spark, f"{folder}/_COMPLETE")
+    fs.create(mark, False).close()
+
+
+def latest_run(spark: SparkSession, out_dir: str) -> str | None:
+    """The folder of the newest complete run in ``out_dir``; broken ones are passed over."""
+    for _, folder in sorted(_runs(spark, out_dir).items(), reverse=True):
+        mark, fs = _hadoop_path(spark, f"{folder}/_COMPLETE")
+        if fs.exists(mark):
+            return folder
+    return None

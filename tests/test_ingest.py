@@ -6,13 +6,15 @@ import os
 import tempfile
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyline.jobs import export_jobs, incident_jobs, store_jobs
+from tallyline.jobs.store_jobs import build_sales_table
 from tallyline.plans.exports import load_retail_exports
+from tallyline.plans.sales import SALES_DDL
 from tallyline.sources import ingest_feed, quarantine_lines, render_delimited, write_lines
 from tallyline.sources.retail_feeds import FEEDS
+from tallyline.sources.tables import latest_run, new_run
 
 LINE_SCHEMA = "feed string, file_name string, line_no bigint, value string"
 
@@ -88,18 +90,28 @@ def test_load_exports_writes_tables_and_reruns_the_same(spark):
     out = tempfile.mkdtemp(prefix="exports-")
     first = sorted(tuple(r) for r in load_retail_exports(spark, lines, out).collect())
     assert first == [("departments", 2, 1, 1), ("orders", 12, 6, 6)]
-    # A folder that holds tables is refused and stays as it is.
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
-        load_retail_exports(spark, lines, out)
-    other = tempfile.mkdtemp(prefix="exports-")
-    again = sorted(tuple(r) for r in load_retail_exports(spark, lines, other).collect())
-    assert again == first
+    earlier = latest_run(spark, out)
+    # A run that broke leaves some tables and no mark.
+    spark.range(3).write.parquet(f"{new_run(spark, out)}/orders")
+    assert latest_run(spark, out) == earlier
+    assert sorted(tuple(r) for r in load_retail_exports(spark, lines, out).collect()) == first
+    later = latest_run(spark, out)
+    assert later != earlier
     for name, rows in (("orders", 6), ("departments", 1), ("quarantine", 7)):
-        one, two = (sorted(map(str, spark.read.parquet(os.path.join(d, name)).collect())) for d in (out, other))
+        one, two = (sorted(map(str, spark.read.parquet(os.path.join(d, name)).collect())) for d in (earlier, later))
         assert one == two and len(one) == rows
-    assert dict(spark.read.parquet(os.path.join(out, "departments")).dtypes) == {
+    assert dict(spark.read.parquet(os.path.join(later, "departments")).dtypes) == {
         "department_id": "bigint", "department_name": "string"}
-    assert set(FEEDS) <= set(os.listdir(out))
+    assert set(FEEDS) <= set(os.listdir(later))
+
+
+def test_the_sales_table_can_be_built_again(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="sales-")
+    assert latest_run(spark, out) is None
+    first = sorted(map(str, build_sales_table(spark, sf0001, out).collect()))
+    spark.range(3).write.parquet(f"{new_run(spark, out)}/sales")
+    assert sorted(map(str, build_sales_table(spark, sf0001, out).collect())) == first
+    assert sorted(map(str, spark.read.schema(SALES_DDL).parquet(f"{latest_run(spark, out)}/sales").select(*build_sales_table(spark, sf0001).columns).collect())) == first
 
 
 def test_render_round_trip(spark):
