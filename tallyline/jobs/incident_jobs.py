@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.plans import incidents, reports
+from tallyline.plans.hot_spots import hot_spots
 from tallyline.sources.incident_lines import (
     DATE_FIELD,
     DATE_HEADER,
@@ -125,3 +126,8 @@ def near_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Per month and type, incidents and how many closely followed another in space and time."""
     lines = _lines(spark, folder).unionByName(read_table(spark, folder, "incident_resends"))
     return reports.near_repeats(reports.merged_deliveries(reports.single_deliveries(lines)))
+
+
+def call_hot_spots(spark: SparkSession, folder: str) -> DataFrame:
+    """The places where calls to the patrols crowd together."""
+    return hot_spots(read_table(spark, folder, "patrol_calls"))

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from tallyline.plans.periods import DAYS_DDL, customers_by_period, daily_customers, merged_days
 from tallyline.plans.reports import current_reports
 from tallyline.sources.tables import TABLE_SCHEMAS, is_directory, shared_folder
+from tallyline.streaming.customer_revenue import RevenueTables, arriving_records
 from tallyline.streaming.incident_counts import current_counts, run_incident_counts
 from tallyline.streaming.incident_reports import report_table, start_current_reports
 from tallyline.streaming.merged_table import MergedTable, arriving, start_merging
@@ -67,6 +68,20 @@ def current_incidents(spark: SparkSession, folder: str, work_dir: str | None = N
     return current_reports(report_table(spark, sink).read())
 
 
+def current_customer_revenue(spark: SparkSession, folder: str, work_dir: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Monthly revenue per customer of the exports, kept right as corrections and deletions arrive.
+
+    Reusing ``work_dir`` resumes from the saved progress: only files not yet read are read, and only what they change
+    is counted anew.  ``<work_dir>/tables/malformed`` holds the lines that could not be read.
+    """
+    work = work_dir or shared_folder(spark, "customer-revenue")
+    tables = RevenueTables(spark, os.path.join(work, "tables"))
+    records = arriving_records(spark, source_of(spark, folder, "retail_lines"), source_of(spark, folder, "retail_changes"), max_files_per_trigger)
+    tables.follow(records, os.path.join(work, "checkpoint")).awaitTermination()
+    return tables.revenue()
+
+
 def customers_in_periods(spark: SparkSession, folder: str, work_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Different customers in every period of whole months, from stored summaries of each day.

@@ -192,9 +192,14 @@ def _duck_reason(feed: Feed) -> str:
             f"WHEN NOT coalesce({ok}, FALSE) THEN '{BAD_NUMBER}' END")
 
 
-def _duck_parsed(feed: Feed) -> str:
+def _duck_parsed(feed: Feed, lines: str = "retail_lines") -> str:
     return (f"SELECT *, {_duck_reason(feed)} AS reason FROM "
-            f"(SELECT *, {QUOTED_FIELDS_DUCKDB} AS f FROM retail_lines WHERE feed = '{feed.name}') s")
+            f"(SELECT *, {QUOTED_FIELDS_DUCKDB} AS f FROM {lines} WHERE feed = '{feed.name}') s")
+
+
+def well_formed_sql(feed: str, lines: str) -> str:
+    """DuckDB: the well-formed lines of ``feed`` in the table ``lines``, with their fields as the list ``f``."""
+    return f"SELECT * FROM ({_duck_parsed(FEEDS[feed], lines)}) p WHERE reason IS NULL"
 
 
 def typed_feed_sql(feed: str) -> str:

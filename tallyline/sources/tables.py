@@ -26,6 +26,8 @@ TABLE_SCHEMAS = {
     "incident_lines": "file_name string, line_no bigint, arrived_at timestamp_ntz, value string",
     "incident_resends": "file_name string, line_no bigint, arrived_at timestamp_ntz, value string",
     "retail_lines": "feed string, file_name string, line_no bigint, value string",
+    "retail_changes": "file_name string, line_no bigint, sent_at timestamp_ntz, feed string, action string, value string",
+    "patrol_calls": "call_id bigint, called_at timestamp_ntz, topic string, lat double, lon double",
 }
 
 
@@ -75,6 +77,15 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def stored(table: DataFrame, path: str) -> DataFrame:
+    """Write a table as Parquet to a new folder that all executors share, and read it from there.
+
+    This cuts the lineage, and the rows survive the loss of an executor.
+    """
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def _hadoop_path(spark: SparkSession, name: str):
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

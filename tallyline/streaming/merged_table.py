@@ -60,13 +60,13 @@ class MergedTable:
     def _current(self, before: int | None = None) -> list[str]:
         folded = {n: p for n, p in self._parts("folded").items() if before is None or n < before}
         newest = max(folded, default=-1)
-        single = {n: p for n, p in self._parts("batch").items() if n > newest}
+        single = {n: p for n, p in self._parts("batch").items() if n > newest and (before is None or n < before)}
         return [folded[n] for n in folded if n == newest] + list(single.values())
 
     def add(self, rows: DataFrame, number: int) -> None:
         """Store the rows of batch ``number``; numbers rise, and a repeated batch holds the same rows."""
         self._write(self.merge(rows), "batch", number)
-        parts = self._current(before=number)
+        parts = self._current(before=number + 1)
         if len(parts) > self.fold_after:
             earlier = max(self._parts("folded"), default=-1)
             self._write(self.merge(self.spark.read.schema(self.schema).parquet(*parts)), "folded", number)
@@ -79,9 +79,16 @@ class MergedTable:
             fs.delete(target, True)
             self._own.remove((old, path))
 
-    def read(self) -> DataFrame:
-        """The table as of the last stored batch; empty before the first."""
-        parts = self._current()
+    def part(self, number: int) -> DataFrame:
+        """What batch ``number`` stored."""
+        return self.spark.read.schema(self.schema).parquet(self._parts("batch")[number])
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as of the last stored batch, or the last before ``before``; empty before the first.
+
+        Only the state before the newest batch is sure to be still there.
+        """
+        parts = self._current(before)
         return self.merge(self.spark.read.schema(self.schema).parquet(*parts)) if parts else self.spark.createDataFrame([], self.schema)
 
 

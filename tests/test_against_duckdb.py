@@ -6,8 +6,9 @@ import pytest
 
 from table_compare import normalize, ordered
 from tallyline.jobs import export_jobs, incident_jobs, store_jobs, stream_jobs
-from tallyline.plans import baskets, incidents, reports, rollups, sales, sessions, store
+from tallyline.plans import baskets, hot_spots, incidents, reports, rollups, sales, sessions, store
 from tallyline.sources import retail_feeds as feeds
+from tallyline.streaming.customer_revenue import CURRENT_REVENUE_SQL
 
 N = store_jobs.TOP_N
 
@@ -85,6 +86,8 @@ CASES = {
     "report_counts_by_type": (incident_jobs.report_counts_by_type, incidents.REPORT_COUNTS_BY_TYPE_SQL),
     "order_status_changes": (store_jobs.order_status_changes, rollups.ORDER_STATUS_CHANGES_SQL),
     "current_incidents": (stream_jobs.current_incidents, reports.CURRENT_REPORTS_SQL),
+    "current_customer_revenue": (stream_jobs.current_customer_revenue, CURRENT_REVENUE_SQL),
+    "call_hot_spots": (incident_jobs.call_hot_spots, hot_spots.HOT_SPOTS_SQL),
     "resend_changes": (incident_jobs.resend_changes, reports.RESEND_CHANGES_SQL),
     "near_repeats": (incident_jobs.near_repeats, reports.NEAR_REPEATS_SQL),
     "products_bought_together": (store_jobs.products_bought_together, baskets.BOUGHT_TOGETHER_SQL),
