@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm import decontamination, language_id, near_duplicates, secret_scan, token_packing
 from tallyline.llm.jobs import tokenizer_file
-from tallyline.llm.storage import stored
-from tallyline.sources.tables import read_table, shared_folder
+from tallyline.sources.tables import read_table, shared_folder, stored
 
 #: A text goes if no language holds this share of its letter sequences.
 LEAST_LANGUAGE_SCORE = 0.5
