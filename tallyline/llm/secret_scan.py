@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import binascii
 import codecs
+import hashlib
 import re
 import zlib
 from collections.abc import Callable, Iterator
@@ -45,6 +46,8 @@ _NO_BASE64 = re.compile(r"[^A-Za-z0-9+/]+")
 PIECE = 1 << 19
 #: Of every piece, this much is read again with the next: more than a credential needs to be told, also if encoded.
 CARRIED = 1 << 12
+#: Compressed data within compressed data is followed this deep, as some files inflate to new ones for ever.
+MOST_LAYERS = 100
 
 
 def findings(text: str) -> list[tuple[str, int, int]]:
@@ -119,11 +122,23 @@ def _is_compressed(data: bytes) -> bool:
 
 
 class ByteScan:
-    """Adds to ``kinds`` what credentials stand in bytes that come in pieces, after inflating compressed ones."""
+    """Adds to ``kinds`` what credentials stand in bytes that come in pieces, after inflating compressed ones.
 
-    def __init__(self, kinds: set[str]):
+    Inflated bytes may be compressed again.  ``outer`` holds how the layers around these bytes begin: data that inflates
+    to itself, or to ever new layers beyond ``MOST_LAYERS``, is not followed further.
+    """
+
+    def __init__(self, kinds: set[str], outer: tuple[bytes, ...] = ()):
         self.kinds, self.text, self.decoder = kinds, TextScan(kinds), codecs.getincrementaldecoder("utf-8")("replace")
-        self.head, self.inflater, self.plain = b"", None, False
+        self.head, self.inflater, self.plain, self.outer, self.inner = b"", None, False, outer, None
+
+    def _inflated(self, piece: bytes) -> None:
+        if piece and not self.inner:
+            start = hashlib.sha256(piece).digest()
+            self.inner = ByteScan(self.kinds, (*self.outer, start))
+            self.inner.plain = start in self.outer or len(self.outer) >= MOST_LAYERS
+        if piece:
+            self.inner.feed(piece)
 
     def feed(self, data: bytes, last: bool = False) -> None:
         data, self.head = self.head + data, b""
@@ -148,8 +163,12 @@ class ByteScan:
                     continue
                 if self.inflater.eof:
                     data, self.inflater = self.inflater.unused_data, None
+                self._inflated(piece)
+                continue
             self.text.feed(self.decoder.decode(piece))
         if last:
+            if self.inner:
+                self.inner.feed(b"", True)
             self.text.feed(self.decoder.decode(b"", True), True)
 
 

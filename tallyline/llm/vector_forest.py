@@ -89,10 +89,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, share: float = CA
     ``vectors`` has vec_id and embedding; ``is_query`` tells which rows are queries, and every row is a
     candidate.  Returns query_id, rank (from 1), vec_id and score; ties go to the smaller vec_id.
     Vectors that are NULL, all zero, or hold a NULL or non-finite component take no part; vectors of
-    different lengths are never compared.
+    different lengths are never compared.  Rows without a vec_id take no part either, and of rows that share one
+    only that with the greatest vector counts, so no vec_id comes twice among a query's neighbours.
     """
-    rows = vectors.where(usable(F.col("embedding"))).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("is_query"))
-    rows = rows.withColumn("length", F.size("vector"))
+    rows = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
+    rows = rows.select(F.col("vec_id").cast("long"), F.struct(F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("is_query")).alias("row"))
+    rows = rows.groupBy("vec_id").agg(F.max("row").alias("row")).select("vec_id", "row.*").withColumn("length", F.size("vector"))
     n, asked = rows.select(F.count("*"), F.count(F.when(F.col("is_query"), 1))).first()
     blocks, turns = max(1, math.ceil(n / BLOCK_VECTORS)), max(1, math.ceil(asked / BLOCK_QUERIES))
 

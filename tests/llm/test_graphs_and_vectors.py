@@ -44,6 +44,24 @@ def test_distrust_reaches_hosts_that_link_to_blocked_ones(spark):
     assert url_trust.judged(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_shared_suffixes_carry_no_distrust(spark):
+    """One bad host under co.uk says nothing about the others; subdomains of a host with pages follow it."""
+    link = '<a href="http://{}/">x</a>'.format
+    pages = [
+        (1, "http://bad.com/de/", ""), (2, "http://spam.co.uk/", link("bad.com")), (3, "http://honest.co.uk/", ""), (4, "http://other.co.uk/", None), (5, "http://www.spam.co.uk/", ""),
+    ]
+    judged = url_trust.judged(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["verdict"] for r in judged.collect()} == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "block"}
+
+
+def test_distrust_spreads_until_it_is_settled(spark):
+    """A chain of twelve hosts, each linking to the next and the last to a blocked one."""
+    links = spark.createDataFrame([(f"h{i}", f"h{i + 1}", 1) for i in range(12)], "source string, target string, pages long")
+    seeds = spark.createDataFrame([("h12", 0.0, 1.0)], "host string, trust double, distrust double")
+    got = {r["host"]: r["distrust"] for r in url_trust.host_trust(seeds, links).collect()}
+    assert np.allclose([got[f"h{12 - i}"] for i in range(13)], [0.3 * 0.7**i for i in range(13)], atol=1e-6)
+
+
 def test_trust_equals_power_iteration(spark):
     names = ["a", "b", "c", "d"]
     links = [("a", "b", 2), ("a", "c", 1), ("b", "c", 1), ("c", "a", 3), ("d", "c", 1)]
@@ -99,3 +117,13 @@ def test_odd_vectors_and_ties_in_many_blocks(spark, monkeypatch):
     want = brute(rows, 5)
     assert {q: [i for i, _ in v] for q, v in got.items()} == {q: [i for i, _ in v] for q, v in want.items()}
     assert vector_forest.nearest(df.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_repeated_rows_and_missing_ids(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, rng.standard_normal(4).tolist()) for i in range(60)]
+    df = spark.createDataFrame(rows + rows[:30] + [(None, [9.0, 9.0, 9.0, 9.0]), (20, None)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in vector_forest.nearest(df, F.col("vec_id") % 20 == 0, 20, share=1.0).orderBy("query_id", "rank").collect():
+        got.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert got == {q: [i for i, _ in near] for q, near in brute(rows, 20).items()}
