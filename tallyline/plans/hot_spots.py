@@ -25,6 +25,8 @@ LEAST_CALLS = 10
 #: Two boxes with at most this many pairs of positions are compared position by position.
 FEW_PAIRS = 256
 _AXES = ("x", "y", "z")
+#: Neighbours are sought in blocks of 2 ** 3 cells a side: few positions lie so near a border that they go to many blocks.
+_BLOCK_BITS = 3
 
 
 def _cells_around(reach: float, side: float) -> Column:
@@ -38,6 +40,16 @@ def _cells_around(reach: float, side: float) -> Column:
     return F.filter(cells, lambda cell: F.abs(height(cell)) <= side)
 
 
+def _block() -> Column:
+    """The block that holds a row's ``cell``."""
+    return F.transform("cell", lambda c: F.shiftright(c, _BLOCK_BITS))
+
+
+def _blocks_around(reach: float, side: float) -> Column:
+    """One row for each block that may hold a point at most ``reach`` from x, y, z."""
+    return F.explode(_cells_around(reach, side * 2**_BLOCK_BITS))
+
+
 def _near(reach: float) -> Column:
     return sum((F.col(c) - F.col(f"{c}2")) ** 2 for c in _AXES) <= reach**2
 
@@ -55,12 +67,11 @@ def _linked_cells(core: DataFrame, reach: float, side: float, folder: str) -> Da
         return core.groupBy("node", "cell", part.alias("part")).agg(F.count("*").alias("n"), *bounds)
 
     whole = stored(boxes(0), f"{folder}/boxes-0")
-    middle = whole.select("node", *[((F.col(f"{c}_min") + F.col(f"{c}_max")) / 2).alias(c) for c in _AXES])
+    middle = whole.withColumns({c: (F.col(f"{c}_min") + F.col(f"{c}_max")) / 2 for c in _AXES})
     # The middle of a box is at most half a diagonal from any position in it.
-    around = middle.select(F.col("node").alias("a"), F.explode(_cells_around(reach + side, side)).alias("cell"))
-    pairs = around.join(whole.select(F.col("node").alias("b"), "cell"), "cell").where("a < b").select("a", "b")
-    first, second = _renamed(whole.drop("cell"), "_1"), _renamed(whole.drop("cell"), "_2")
-    pairs = pairs.join(first, F.col("a") == F.col("node_1")).join(second, F.col("b") == F.col("node_2"))
+    first = _renamed(middle.withColumn("block", _blocks_around(reach + side, side)).drop("cell", *_AXES), "_1", "block")
+    second = _renamed(whole.withColumn("block", _block()).drop("cell"), "_2", "block")
+    pairs = first.withColumnRenamed("node_1", "a").join(second.withColumnRenamed("node_2", "b"), "block").where("a < b")
 
     far = sum(F.greatest(F.col(f"{c}_max_1") - F.col(f"{c}_min_2"), F.col(f"{c}_max_2") - F.col(f"{c}_min_1")) ** 2 for c in _AXES)
     close = sum(F.greatest(F.lit(0.0), F.col(f"{c}_min_1") - F.col(f"{c}_max_2"), F.col(f"{c}_min_2") - F.col(f"{c}_max_1")) ** 2 for c in _AXES)
@@ -68,8 +79,10 @@ def _linked_cells(core: DataFrame, reach: float, side: float, folder: str) -> Da
     while True:
         state = F.when(far <= reach**2, "linked").when(F.col("n_1") * F.col("n_2") <= FEW_PAIRS, "few").otherwise("open")
         judged = stored(pairs.where(close <= reach**2).select("a", "b", "part_1", "part_2", state.alias("state")), f"{folder}/pairs-{level}")
-        sure = judged.where("state = 'linked'").select("a", "b").distinct()
-        left = judged.join(sure, ["a", "b"], "left_anti")
+        sure, left = judged.where("state = 'linked'").select("a", "b"), judged.where("state <> 'linked'")
+        if level:  # whole cells meet only once, their parts many times
+            sure = sure.distinct()
+            left = left.join(sure, ["a", "b"], "left_anti")
         members = core.select("node", F.array(*[F.floor(F.col(c) * 2.0**level / side) for c in _AXES]).alias("part"), *_AXES)
         few = left.where("state = 'few'").join(members.toDF("a", "part_1", *_AXES), ["a", "part_1"])
         few = few.join(members.toDF("b", "part_2", *[f"{c}2" for c in _AXES]), ["b", "part_2"]).where(_near(reach))
@@ -102,9 +115,9 @@ def hot_spots(calls: DataFrame, metres: float = RADIUS_METRES, least: int = LEAS
 
     full = places.groupBy("cell").agg(F.sum("n").alias("all")).where(F.col("all") >= least).select("cell")
     alone = places.join(full, "cell", "left_anti").select("id", "n", *_AXES)
-    asked = alone.withColumn("cell", F.explode(_cells_around(reach, side)))
-    others = places.select("cell", F.col("n").alias("n2"), *[F.col(c).alias(f"{c}2") for c in _AXES])
-    found = asked.join(others, "cell").where(_near(reach)).groupBy("id").agg(F.sum("n2").alias("all")).where(F.col("all") >= least)
+    asked = alone.withColumn("block", _blocks_around(reach, side))
+    others = places.select(_block().alias("block"), F.col("n").alias("n2"), *[F.col(c).alias(f"{c}2") for c in _AXES])
+    found = asked.join(others, "block").where(_near(reach)).groupBy("id").agg(F.sum("n2").alias("all")).where(F.col("all") >= least)
     core = places.join(full, "cell", "left_semi").unionByName(places.join(found, "id", "left_semi"))
     nodes = core.groupBy("cell").agg(F.min("id").alias("node"))
     core = stored(core.join(nodes, "cell"), f"{folder}/core")
@@ -113,7 +126,8 @@ def hot_spots(calls: DataFrame, metres: float = RADIUS_METRES, least: int = LEAS
     core = core.join(spots, "node", "left").withColumn("hot_spot_id", F.coalesce("component", "node"))
     core = stored(core.select("hot_spot_id", "id", "n", "lat", "lon", "cell", *_AXES), f"{folder}/spots")
     # A call that is not core has few others near it, so this gives few rows for each.
-    beside = asked.join(core.select("id"), "id", "left_anti").join(core.select("hot_spot_id", "cell", *[F.col(c).alias(f"{c}2") for c in _AXES]), "cell")
+    asked = alone.join(core.select("id"), "id", "left_anti").withColumn("block", _blocks_around(reach, side))
+    beside = asked.join(core.select("hot_spot_id", _block().alias("block"), *[F.col(c).alias(f"{c}2") for c in _AXES]), "block")
     beside = beside.where(_near(reach)).select("hot_spot_id", "id", "n").distinct().groupBy("hot_spot_id").agg(F.sum("n").alias("beside"))
     n = F.sum("n")
     found = core.groupBy("hot_spot_id").agg(n.alias("core_calls"), *[(F.sum(F.col(c) * F.col("n")) / n).alias(c) for c in ("lat", "lon")])

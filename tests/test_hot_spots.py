@@ -6,9 +6,11 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyline.plans import hot_spots as module
 from tallyline.plans.hot_spots import hot_spots
+from tallyline.plans.reports import space_point
 
 CALLS = "call_id long, lat double, lon double"
 
@@ -58,3 +60,19 @@ def test_no_hot_spots(spark):
     assert hot_spots(spark.createDataFrame([], CALLS)).count() == 0
     assert hot_spots(spark.createDataFrame([(i, 1.0, 1.0) for i in range(9)], CALLS)).count() == 0
     assert [tuple(r) for r in hot_spots(spark.createDataFrame([(i, 1.0, 1.0) for i in range(10)], CALLS)).collect()] == [(0, 10, 10, 1.0, 1.0)]
+
+
+def test_neighbours_are_sought_in_few_blocks(spark):
+    """Each position is copied to few blocks, and they hold every position within the radius."""
+    side, rng = 50 / math.sqrt(3), random.Random(3)
+    places = [(k, rng.uniform(-89, 89), rng.uniform(-180, 180)) for k in range(1000)]
+    beside = [(k, lat + rng.uniform(-3e-4, 3e-4), lon + rng.uniform(-3e-4, 3e-4) / math.cos(math.radians(lat))) for k, lat, lon in places]
+
+    def points(rows):
+        table = spark.createDataFrame(rows, CALLS)
+        return table.select("call_id", *[c.alias(a) for a, c in zip("xyz", space_point(F.col("lat"), F.col("lon")), strict=True)])
+
+    asked = points(places).withColumn("block", module._blocks_around(50, side))
+    assert asked.count() < 4 * len(places)
+    cells = points(beside).withColumn("cell", F.array(*[F.floor(F.col(c) / side) for c in "xyz"]))
+    assert asked.join(cells.select("call_id", module._block().alias("block")), ["call_id", "block"]).count() == len(places)
