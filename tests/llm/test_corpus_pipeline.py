@@ -17,3 +17,18 @@ def test_rows_with_repeated_and_missing_ids(spark, tmp_path):
     leaking = spark.createDataFrame([(None, f"see {item} here"), (None, texts[0]), (3, item), (3, texts[1])], "doc_id long, text string")
     clean = corpus_pipeline.without_benchmarks(spark, leaking, str(tmp_path))
     assert {r["text"] for r in clean.collect()} == {texts[0], texts[1]}
+
+
+def test_leaving_out_few_copies_shuffles_no_texts(spark, tmp_path):
+    """The list of rows to keep is too long to send to every task here; that of the rows to drop is not."""
+    rows = [(k, " ".join(f"{k}w{i}" for i in range(6))) for k in range(4000)]
+    docs = spark.createDataFrame(rows + rows[:5], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "6000")
+    try:
+        kept = corpus_pipeline.one_of_each_group(spark, docs, str(tmp_path))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(map(tuple, kept.collect())) == rows
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
