@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pytest
+
 import corpus_pipeline
 
 
@@ -32,3 +35,33 @@ def test_leaving_out_few_copies_shuffles_no_texts(spark, tmp_path):
         assert sorted(map(tuple, kept.collect())) == rows
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def _batch_sizes(docs):
+    return docs.mapInArrow(lambda batches: (pa.record_batch([pa.array([b.nbytes])], ["size"]) for b in batches), "size long")
+
+
+@pytest.fixture
+def own_batch_size(spark):
+    """The session's own setting, put back after a test."""
+    before = spark.conf.get(corpus_pipeline.BATCH_SETTING, None)
+    yield before
+    spark.conf.unset(corpus_pipeline.BATCH_SETTING) if before is None else spark.conf.set(corpus_pipeline.BATCH_SETTING, before)
+
+
+def test_long_texts_reach_a_stage_in_small_batches(spark, tmp_path, monkeypatch, own_batch_size):
+    monkeypatch.setattr(corpus_pipeline.secret_scan, "without_secrets", _batch_sizes)
+    docs = spark.range(0, 3000, 1, 1).selectExpr("id doc_id", "repeat('word ', 1000) text")
+    sizes = [r["size"] for r in dict(corpus_pipeline.STAGES)["secret_scan"](spark, docs, str(tmp_path)).collect()]
+    assert sum(sizes) > 15_000_000
+    assert max(sizes) < 2_500_000
+
+
+def test_a_run_leaves_the_session_as_it_was(spark, tmp_path, monkeypatch, own_batch_size):
+    spark.createDataFrame([(1, "a few plain words")], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [s for s in corpus_pipeline.STAGES if s[0] == "secret_scan"])
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 1
+    assert spark.conf.get(corpus_pipeline.BATCH_SETTING, None) == own_batch_size
+    spark.conf.set(corpus_pipeline.BATCH_SETTING, "1m")
+    corpus_pipeline.run(spark, str(tmp_path))
+    assert spark.conf.get(corpus_pipeline.BATCH_SETTING) == "1m"
